@@ -35,3 +35,9 @@ def uniform_int(seed: int, tag: str, n: Column | int, *keys) -> Column:
     """An integer uniform in 0..n-1 (n a column or a constant)."""
     n_col = n if isinstance(n, Column) else F.lit(n)
     return F.floor(uniform(seed, tag, *keys) * n_col).cast("long")
+
+
+def uniform_bits(seed: int, tag: str, bits: int, *keys) -> Column:
+    """A uniform value in [0, 1) on a grid of 2**bits steps, exact in float for bits <= 24."""
+    shift = 32 - bits
+    return F.floor(hash_u32(seed, tag, *keys) / F.lit(float(2 ** shift))) / F.lit(float(2 ** bits))

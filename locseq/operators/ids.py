@@ -92,3 +92,35 @@ def weighted_starts(df: DataFrame, lead: Column, order_cols: list[str], weight_c
 def small_index(df: DataFrame, order_cols: list, out_col: str) -> DataFrame:
     """0-based position in a single-task window; only for tables with a fixed small bound."""
     return df.withColumn(out_col, F.row_number().over(Window.orderBy(*order_cols)) - 1)
+
+
+def sorted_positions(df: DataFrame, order_cols: list, out_col: str,
+                     n_parts: int | None = None) -> DataFrame:
+    """Add ``out_col`` = 0-based position of each row in a global sort by ``order_cols``.
+
+    Unlike :func:`global_index` this needs no numeric lead key and stays balanced when
+    many rows share their leading sort key: the rows are range-partitioned on the whole
+    key by Spark's sampling sort, each partition is sorted locally, and the sorted
+    result is checkpointed so that positions inside a partition are stable. Partition
+    sizes (one number per partition) give the offsets. ``order_cols`` must identify
+    rows uniquely for the positions to be deterministic.
+    """
+    from locseq.session import cut_lineage
+    nb = n_parts or shuffle_partitions(df.sparkSession)
+    ranged = df.repartitionByRange(nb, *order_cols).sortWithinPartitions(*order_cols)
+    stable = cut_lineage(ranged)
+    mono = F.monotonically_increasing_id()
+    tagged = stable.withColumn("_mono", mono)
+    part = F.shiftright(F.col("_mono"), 33)
+    local = F.col("_mono").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = {int(r[0]): int(r[1]) for r in
+             tagged.groupBy(part.alias("p")).agg(F.max(local) + 1).collect()}
+    n = max(sizes) + 1 if sizes else 0
+    offsets, acc = [], 0
+    for i in range(n):
+        offsets.append(acc)
+        acc += sizes.get(i, 0)
+    if not offsets:
+        return tagged.withColumn(out_col, F.lit(0).cast("long")).drop("_mono")
+    offset_col = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), part.cast("int") + 1)
+    return tagged.withColumn(out_col, offset_col + local).drop("_mono")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -36,6 +37,10 @@ def _norm(v, digits):
         return round(float(v), digits)
     if isinstance(v, (np.integer,)):
         return int(v)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
+    if isinstance(v, datetime.datetime) and not isinstance(v, pd.Timestamp):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     try:
