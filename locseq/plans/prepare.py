@@ -225,3 +225,97 @@ FROM events e JOIN users u USING (user_id)
 WHERE u."user" <= 20001
 GROUP BY u."user", u.user_id
 """
+
+
+def with_targets(seqs: DataFrame) -> DataFrame:
+    """Next-area targets of the full sequence: second-to-last and last area."""
+    return seqs.withColumn("target_train", F.element_at("items", -2).cast("int")) \
+               .withColumn("target_test", F.element_at("items", -1).cast("int"))
+
+
+def activity_lines(seqs: DataFrame) -> DataFrame:
+    """One text line per user: 'user: item:time item:time', no trailing space."""
+    pairs = F.zip_with("items", "times", lambda i, t: F.concat(i.cast("string"), F.lit(":"), t.cast("string")))
+    return seqs.select(F.concat(F.col("user").cast("string"), F.lit(": "),
+                                F.array_join(pairs, " ")).alias("value"))
+
+
+def area_vocabulary(seqs: DataFrame) -> DataFrame:
+    """Distinct areas used by the sequences, ascending, numbered 0..V-1 (at most q*q rows)."""
+    used = seqs.select(F.explode("items").alias("item")).distinct()
+    return small_index(used, ["item"], "class_id").withColumn("class_id", F.col("class_id").cast("int"))
+
+
+def research_dataset(spark: SparkSession, data_dir: str) -> PreparedDataset:
+    ds = build_dataset(load_clean_checkins(spark, data_dir), read_friendships(spark, data_dir),
+                       max_id=RESEARCH_MAX_ID, require_friends=True)
+    ds.sequences = with_targets(ds.sequences)
+    return ds
+
+
+def write_research_exports(ds: PreparedDataset, out: str) -> None:
+    """CSV, text and edge-list exports read by the training code."""
+    seqs = ds.sequences
+    seqs.select("user", F.to_json("items").alias("location_id_bin"),
+                F.to_json("times").alias("checkin_time")) \
+        .write.mode("overwrite").option("header", True).csv(f"{out}/sequences_csv")
+    seqs.select("user", "target_test", "target_train") \
+        .write.mode("overwrite").option("header", True).csv(f"{out}/targets_csv")
+    ds.edges.write.mode("overwrite").option("header", True).csv(f"{out}/edges_csv")
+    ds.edges.select(F.concat_ws(" ", "src", "dst").alias("value")) \
+        .write.mode("overwrite").text(f"{out}/edge_list")
+    activity_lines(seqs).write.mode("overwrite").text(f"{out}/activity_text")
+    area_vocabulary(seqs).write.mode("overwrite").parquet(f"{out}/area_vocabulary")
+    ds.user_map.write.mode("overwrite").parquet(f"{out}/user_map")
+    ds.area_map.write.mode("overwrite").parquet(f"{out}/area_map")
+    seqs.write.mode("overwrite").parquet(f"{out}/sequences")
+
+
+def prepare_research_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the research exports; return (user, user_id, items, times, targets)."""
+    out = out_dir or work_dir(spark, "research-dataset")
+    write_research_exports(research_dataset(spark, data_dir), out)
+    return spark.read.parquet(f"{out}/sequences").select(
+        "user", "user_id", "items", "times", "target_train", "target_test")
+
+
+def parse_activity_text(lines: DataFrame) -> DataFrame:
+    """Activity text lines back into (user, items, times); any white space separates tokens."""
+    text = F.regexp_replace(F.col("value"), r"^\s+|\s+$", "")
+    tokens = lines.select(F.split(text, r"\s+").alias("tok"), text.alias("_t")).where(F.col("_t") != "")
+    rest = F.slice("tok", 2, F.greatest(F.size("tok") - 1, F.lit(0)))
+    return tokens.select(
+        F.regexp_replace(F.element_at("tok", 1), ":$", "").cast("long").alias("user"),
+        F.transform(rest, lambda t: F.substring_index(t, ":", 1).cast("int")).alias("items"),
+        F.transform(rest, lambda t: F.substring_index(t, ":", -1).cast("long")).alias("times"))
+
+
+def read_activity_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or work_dir(spark, "activity-text")
+    write_research_exports(research_dataset(spark, data_dir), out)
+    return parse_activity_text(spark.read.text(f"{out}/activity_text"))
+
+
+RESEARCH_GRID_SQL = CLEAN_GRID_SQL.replace(
+    "FROM events GROUP BY user_id HAVING count(*) >= 4",
+    "FROM events WHERE user_id IN (SELECT src FROM friendships) GROUP BY user_id HAVING count(*) >= 4")
+
+PREPARE_RESEARCH_DATASET_SQL = RESEARCH_GRID_SQL + """,
+seqs AS (SELECT u."user", u.user_id,
+                list(e.item ORDER BY e.epoch_s, e.checkin_id) AS items,
+                list(e.epoch_s ORDER BY e.epoch_s, e.checkin_id) AS times
+         FROM events e JOIN users u USING (user_id) WHERE u."user" <= 20000 GROUP BY u."user", u.user_id)
+SELECT "user", user_id, items, times, items[len(items) - 1] AS target_train, items[len(items)] AS target_test
+FROM seqs
+"""
+
+READ_ACTIVITY_TEXT_SQL = ("SELECT \"user\", items, times FROM (" + PREPARE_RESEARCH_DATASET_SQL + ")")
+
+INGEST_CHECKINS_SQL = """
+SELECT DISTINCT checkin_id, user_id, checkin_time, CAST(epoch(checkin_time) AS BIGINT) AS epoch_s,
+       latitude, longitude, regexp_replace(location_id, '^\\s+|\\s+$', '', 'g') AS location_id
+FROM checkins
+WHERE latitude IS NOT NULL AND lower(CAST(latitude AS VARCHAR)) <> 'nan'
+  AND longitude IS NOT NULL AND lower(CAST(longitude AS VARCHAR)) <> 'nan'
+  AND location_id IS NOT NULL
+"""
