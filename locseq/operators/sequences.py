@@ -42,13 +42,14 @@ def first_events(events: DataFrame, key: str, order_cols: list[str], n: int,
 def next_item_split(items: str, times: str, item_type: str = "int") -> list[Column]:
     """Leave-last-out examples: train = [:-2] -> [-2], test = [1:-1] -> [-1]."""
     n = F.size(items)
+    m = F.greatest(n - 2, F.lit(0))
     return [
-        F.slice(items, 1, n - 2).alias("train_items"),
-        F.slice(times, 1, n - 2).alias("train_times"),
-        F.element_at(items, -2).cast(item_type).alias("train_label"),
-        F.slice(items, 2, n - 2).alias("test_items"),
-        F.slice(times, 2, n - 2).alias("test_times"),
-        F.element_at(items, -1).cast(item_type).alias("test_label"),
+        F.slice(items, 1, m).alias("train_items"),
+        F.slice(times, 1, m).alias("train_times"),
+        F.try_element_at(items, F.lit(-2)).cast(item_type).alias("train_label"),
+        F.slice(items, 2, m).alias("test_items"),
+        F.slice(times, 2, m).alias("test_times"),
+        F.try_element_at(items, F.lit(-1)).cast(item_type).alias("test_label"),
         (n - 2).cast("int").alias("seq_len"),
     ]
 

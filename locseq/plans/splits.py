@@ -52,14 +52,17 @@ def parsed_histories(histories: DataFrame) -> DataFrame:
 
 
 def window_columns(items: str = "items", times: str = "times") -> list[Column]:
+    # Guarded so that no row can make slice or element_at fail, whatever order the
+    # optimizer gives to the validity filter and these projections.
     n = F.size(items)
+    m = F.greatest(n - 2, F.lit(0))
     return [
-        F.slice(items, 1, n - 2).alias("train_items"),
-        F.slice(times, 1, n - 2).alias("train_times"),
-        F.element_at(items, -2).alias("train_target"),
-        F.slice(items, 2, n - 2).alias("test_items"),
-        F.slice(times, 2, n - 2).alias("test_times"),
-        F.element_at(items, -1).alias("test_target"),
+        F.slice(items, 1, m).alias("train_items"),
+        F.slice(times, 1, m).alias("train_times"),
+        F.try_element_at(items, F.lit(-2)).alias("train_target"),
+        F.slice(items, 2, m).alias("test_items"),
+        F.slice(times, 2, m).alias("test_times"),
+        F.try_element_at(items, F.lit(-1)).alias("test_target"),
         (n - 2).cast("int").alias("seq_len"),
     ]
 
