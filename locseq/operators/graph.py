@@ -194,3 +194,33 @@ def random_permutation_rank(df: DataFrame, key: str, seed: int, tag: str, out_co
     """0-based rank in a uniformly random order (hash, then key) of a uniquely keyed table."""
     h = hash_u32(seed, tag, F.col(key))
     return global_index(df.withColumn("_h", h), ["_h", key], out_col, lead=F.col("_h")).drop("_h")
+
+
+def ranked_neighbours(edges: DataFrame, seed: int, tag: str) -> DataFrame:
+    """Both directions of every edge with a keyed random rank of dst among src's neighbours."""
+    both = both_directions(edges.select("src", "dst"))
+    return both.withColumn("h", hash_u32(seed, tag, F.col("src"), F.col("dst")))
+
+
+def self_avoiding_walk(ranked_path: str, spark, start: int, max_len: int) -> list[int]:
+    """A self-avoiding walk over a table of (src, dst, h) stored sorted by src.
+
+    At every vertex the walk moves to the first not yet visited neighbour in the
+    vertex's own random order ``h``. Each vertex is left at most once, so its order is
+    used once and the move is uniform over the unvisited neighbours. One step reads
+    only the current vertex's rows (the sorted file lets the scan skip the rest) and
+    at most ``len(path) + 1`` of them, since all but one of those could be visited;
+    the path itself is bounded by ``max_len``.
+    """
+    table = spark.read.parquet(ranked_path)
+    path, seen = [start], {start}
+    while len(path) < max_len:
+        cur = path[-1]
+        rows = (table.where(F.col("src") == F.lit(cur)).orderBy("h", "dst")
+                .limit(len(path) + 1).select("dst").collect())
+        nxt = next((r["dst"] for r in rows if r["dst"] not in seen), None)
+        if nxt is None:
+            break
+        path.append(nxt)
+        seen.add(nxt)
+    return path

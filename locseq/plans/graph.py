@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from locseq.functions.hashing import hash_u32, uniform_bits
@@ -316,3 +316,69 @@ drawn AS (SELECT src AS pos_src, dst AS pos_dst,
 SELECT pos_src, pos_dst, CASE WHEN coin = 0 THEN v.user_id ELSE pos_src END AS src,
        CASE WHEN coin = 0 THEN pos_dst ELSE v.user_id END AS dst
 FROM drawn d JOIN vidx v ON v.i = d.i"""
+
+
+WALK_LIMIT = 10000
+
+
+def random_walk_subgraph(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                         max_len: int = WALK_LIMIT, out_dir: str | None = None) -> DataFrame:
+    """One self-avoiding random walk from the least vertex; writes its induced edges."""
+    out = out_dir or work_dir(spark, "random-walk")
+    vertices, edges = load_graph(spark, data_dir)
+    ranked = G.ranked_neighbours(edges, seed, "random_walk")
+    ranked.repartitionByRange("src").sortWithinPartitions("src", "h").write.mode("overwrite") \
+        .parquet(f"{out}/ranked_neighbours")
+    start = vertices.agg(F.min("user_id")).first()[0]
+    path = G.self_avoiding_walk(f"{out}/ranked_neighbours", spark, int(start), max_len)
+    walk = spark.createDataFrame([(i, int(u)) for i, u in enumerate(path)], "step int, user_id long")
+    walk.write.mode("overwrite").parquet(f"{out}/walk")
+    walk = spark.read.parquet(f"{out}/walk")
+    node_map = walk.select("user_id", F.col("step").cast("long").alias("new_id"))
+    G.induced_edges(edges, node_map).write.mode("overwrite").parquet(f"{out}/edges")
+    return walk
+
+
+BATCH_EDGES = 128
+FANOUTS = [-1, 10, 5]
+
+
+def sample_neighborhoods(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                         batch_edges: int = BATCH_EDGES, fanouts=FANOUTS) -> DataFrame:
+    """Mini-batch subgraphs for link training: (batch, hop, node, neighbour) rows.
+
+    Supervision edges are shuffled into batches of ``batch_edges``; every batch also
+    gets half as many negative pairs. The seed nodes are the ends of both. Hop h takes,
+    for every node reached at hop h - 1, all its neighbours (fanout -1) or ``fanout`` of
+    them drawn by a keyed hash; the per-node limit is a ``row_number`` filter, which
+    Spark applies per task before the shuffle, so a hub ships at most ``fanout`` rows
+    from each task.
+    """
+    vertices, edges = load_graph(spark, data_dir)
+    sup = split_links_of(edges, seed).where(F.col("role") == "supervision").select("src", "dst")
+    keyed = sup.withColumn("_h", hash_u32(seed, "neighbourhood_batches", F.col("src"), F.col("dst")))
+    ranked = global_index(keyed, ["_h", "src", "dst"], "_r", lead=F.col("_h"))
+    seeds = ranked.select((F.floor(F.col("_r") / batch_edges)).cast("long").alias("batch"), "src", "dst", "_r")
+    neg = G.negative_edges(seeds.select("src", "dst"), vertices, seed + 1)
+    neg = (neg.join(seeds.select(F.col("src").alias("pos_src"), F.col("dst").alias("pos_dst"), "batch", "_r"),
+                    ["pos_src", "pos_dst"])
+           .where(F.col("_r") % 2 == 0).select("batch", "src", "dst"))
+    pairs = seeds.select("batch", "src", "dst").unionByName(neg)
+    frontier = pairs.select("batch", F.explode(F.array("src", "dst")).alias("node")).distinct()
+    frontier = cut_lineage(frontier)
+    both = cut_lineage(G.both_directions(edges.select("src", "dst")))
+    hops = []
+    for hop, fanout in enumerate(fanouts, start=1):
+        cand = frontier.join(both.withColumnRenamed("src", "node").withColumnRenamed("dst", "neighbour"), "node")
+        if fanout >= 0:
+            w = Window.partitionBy("batch", "node").orderBy("_k", "neighbour")
+            cand = (cand.withColumn("_k", hash_u32(seed, f"fanout{hop}", F.col("batch"), F.col("node"),
+                                                   F.col("neighbour")))
+                    .withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= fanout).drop("_k", "_n"))
+        step = cut_lineage(cand.select("batch", F.lit(hop).alias("hop"), "node", "neighbour"))
+        hops.append(step)
+        frontier = step.select("batch", F.col("neighbour").alias("node")).distinct()
+    out = hops[0]
+    for h in hops[1:]:
+        out = out.unionByName(h)
+    return out
