@@ -8,8 +8,9 @@ caps dense ids at 20000, and adds next-area targets and the text exports.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,21 +99,35 @@ class PreparedDataset:
     user_map: DataFrame
     area_map: DataFrame
     events: DataFrame
+    persisted: list = field(default_factory=list)
+
+    def release(self) -> None:
+        for df in self.persisted:
+            df.unpersist()
 
 
 def build_dataset(clean: DataFrame, friendships: DataFrame, q: int = 15,
                   max_id: int | None = SERVING_MAX_ID, require_friends: bool = False,
                   approximate: bool = False) -> PreparedDataset:
-    """The shared preparation path (both variants)."""
+    """The shared preparation path (both variants).
+
+    The clean and gridded check-ins feed several outputs (edges, areas, users,
+    sequences, sectors), so they are persisted for the job (memory, spilling to disk;
+    a lost block is recomputed from its lineage) and the user map, one row per kept
+    user, is checkpointed once. ``release()`` drops the persisted blocks.
+    """
+    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
     events, area_map = area_events(clean, q, approximate)
+    events = events.persist(StorageLevel.MEMORY_AND_DISK)
     user_map = dense_users(clean, MIN_EVENTS, friendships if require_friends else None)
     if max_id is not None:
         user_map = user_map.where(F.col("user") <= max_id)
+    user_map = cut_lineage(user_map.select("user_id", "user"))
     kept_events = join_users(events, user_map, max_id)
     seqs = sorted_sequences(kept_events, ["user", "user_id"], EVENT_ORDER, ["item", "epoch_s"])
     seqs = seqs.select("user", "user_id", F.col("item").alias("items"), F.col("epoch_s").alias("times"))
     edges = renumber_edges(friendships, user_map, max_id)
-    return PreparedDataset(seqs, edges, user_map.select("user_id", "user"), area_map, events)
+    return PreparedDataset(seqs, edges, user_map, area_map, events, [clean, events])
 
 
 def serving_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +145,7 @@ def prepare_serving_dataset(spark: SparkSession, data_dir: str, out_dir: str | N
     ds.sequences.write.mode("overwrite").parquet(f"{out}/sequences")
     ds.edges.write.mode("overwrite").parquet(f"{out}/edges")
     sector_places(ds.events).write.mode("overwrite").parquet(f"{out}/sectors")
+    ds.release()
     return spark.read.parquet(f"{out}/sequences")
 
 
@@ -254,8 +270,13 @@ def research_dataset(spark: SparkSession, data_dir: str) -> PreparedDataset:
 
 
 def write_research_exports(ds: PreparedDataset, out: str) -> None:
-    """CSV, text and edge-list exports read by the training code."""
-    seqs = ds.sequences
+    """CSV, text and edge-list exports read by the training code.
+
+    The sequence table is written first and the text exports are read from it, so the
+    per-user sort runs once.
+    """
+    ds.sequences.write.mode("overwrite").parquet(f"{out}/sequences")
+    seqs = ds.sequences.sparkSession.read.parquet(f"{out}/sequences")
     seqs.select("user", F.to_json("items").alias("location_id_bin"),
                 F.to_json("times").alias("checkin_time")) \
         .write.mode("overwrite").option("header", True).csv(f"{out}/sequences_csv")
@@ -268,13 +289,14 @@ def write_research_exports(ds: PreparedDataset, out: str) -> None:
     area_vocabulary(seqs).write.mode("overwrite").parquet(f"{out}/area_vocabulary")
     ds.user_map.write.mode("overwrite").parquet(f"{out}/user_map")
     ds.area_map.write.mode("overwrite").parquet(f"{out}/area_map")
-    seqs.write.mode("overwrite").parquet(f"{out}/sequences")
 
 
 def prepare_research_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the research exports; return (user, user_id, items, times, targets)."""
     out = out_dir or work_dir(spark, "research-dataset")
-    write_research_exports(research_dataset(spark, data_dir), out)
+    ds = research_dataset(spark, data_dir)
+    write_research_exports(ds, out)
+    ds.release()
     return spark.read.parquet(f"{out}/sequences").select(
         "user", "user_id", "items", "times", "target_train", "target_test")
 
@@ -292,7 +314,9 @@ def parse_activity_text(lines: DataFrame) -> DataFrame:
 
 def read_activity_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or work_dir(spark, "activity-text")
-    write_research_exports(research_dataset(spark, data_dir), out)
+    ds = research_dataset(spark, data_dir)
+    write_research_exports(ds, out)
+    ds.release()
     return parse_activity_text(spark.read.text(f"{out}/activity_text"))
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,37 +31,55 @@ TOP_K = 10
 N_PLACES = 10
 
 
-def model_checks(weights: DataFrame) -> DataFrame:
-    """One row per expected weight: present, n_values, valid and the problem found."""
-    emb = weights.where(F.col("name") == "item_embedding").select("shape").collect()
-    shape = list(emb[0]["shape"]) if len(emb) == 1 and emb[0]["shape"] and len(emb[0]["shape"]) == 2 else None
+def validate_rows(rows) -> list[tuple]:
+    """(name, present, n_values, valid, problem) for every expected weight.
+
+    The model table has a fixed, data-independent size, so its rows are checked as
+    collected, the same rows that are broadcast for scoring.
+    """
+    by_name: dict[str, list] = {}
+    for r in rows:
+        by_name.setdefault(r["name"], []).append(r)
+    emb = by_name.get("item_embedding", [])
+    shape = list(emb[0]["shape"]) if len(emb) == 1 and emb[0]["shape"] is not None \
+        and len(emb[0]["shape"]) == 2 else None
     c, d = (shape[0], shape[1]) if shape else (None, None)
     expected = {
         "item_embedding": [c, d], "rnn.weight_ih": [d, d], "rnn.weight_hh": [d, d], "rnn.bias": [d],
         "norm.mean": [d], "norm.var": [d], "norm.weight": [d], "norm.bias": [d],
         "head.weight": [c, d], "head.bias": [c],
     }
-    spark = weights.sparkSession
-    exp_df = spark.createDataFrame([(n, expected[n] if shape else None, i) for i, n in enumerate(WEIGHT_NAMES)],
-                                   "name string, expected array<int>, _order int")
-    stats = weights.groupBy("name").agg(
-        F.count(F.lit(1)).alias("_copies"), F.first("shape").alias("shape"),
-        F.first(F.size("weights")).cast("long").alias("n_values"),
-        F.first(F.forall("weights", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
-        .alias("_finite"),
-        F.first(F.forall("weights", lambda x: x >= 0)).alias("_nonneg"))
-    j = exp_df.join(stats, "name", "left")
-    product = F.aggregate(F.col("shape"), F.lit(1).cast("long"), lambda acc, x: acc * x)
-    problem = (F.when(F.col("_copies").isNull(), "missing")
-               .when(F.col("_copies") > 1, "present more than once")
-               .when(F.col("expected").isNull(), "item_embedding has no two-dimensional shape")
-               .when(F.col("shape") != F.col("expected"), "shape does not match")
-               .when(product != F.col("n_values"), "value count does not match shape")
-               .when(~F.col("_finite"), "non-finite value")
-               .when((F.col("name") == "norm.var") & ~F.col("_nonneg"), "negative variance"))
-    return j.select("name", F.coalesce(F.col("_copies") == 1, F.lit(False)).alias("present"),
-                    "n_values", problem.isNull().alias("valid"), problem.alias("problem"), "_order"
-                    ).orderBy("_order").drop("_order")
+    out = []
+    for name in WEIGHT_NAMES:
+        found = by_name.get(name, [])
+        n_values = len(found[0]["weights"]) if found and found[0]["weights"] is not None else None
+        problem = None
+        if not found:
+            problem = "missing"
+        elif len(found) > 1:
+            problem = "present more than once"
+        elif shape is None:
+            problem = "item_embedding has no two-dimensional shape"
+        elif found[0]["shape"] is None or list(found[0]["shape"]) != expected[name]:
+            problem = "shape does not match"
+        elif math.prod(found[0]["shape"]) != n_values:
+            problem = "value count does not match shape"
+        else:
+            values = np.asarray([np.nan if v is None else v for v in found[0]["weights"]], dtype=np.float64)
+            if not np.all(np.isfinite(values)):
+                problem = "non-finite value"
+            elif name == "norm.var" and np.any(values < 0):
+                problem = "negative variance"
+        out.append((name, len(found) == 1, n_values, problem is None, problem))
+    return out
+
+
+CHECK_SCHEMA = "name string, present boolean, n_values long, valid boolean, problem string"
+
+
+def model_checks(weights: DataFrame) -> DataFrame:
+    """One row per expected weight: present, n_values, valid and the problem found."""
+    return weights.sparkSession.createDataFrame(validate_rows(weights.collect()), CHECK_SCHEMA)
 
 
 def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +88,12 @@ def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_checked_model(weights: DataFrame) -> NextAreaModel:
     """The validated model, or an error naming every invalid entry (nothing is scored)."""
-    bad = [(r["name"], r["problem"]) for r in model_checks(weights).collect() if not r["valid"]]
+    rows = weights.collect()
+    bad = [(name, problem) for name, _, _, valid, problem in validate_rows(rows) if not valid]
     if bad:
         raise ValueError("refusing to score with an invalid model: " +
                          "; ".join(f"{n}: {p}" for n, p in bad))
-    return NextAreaModel.from_rows(weights.collect())
+    return NextAreaModel.from_rows(rows)
 
 
 def broadcast_model(spark: SparkSession, data_dir: str):
@@ -267,8 +288,9 @@ def sectors_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendations_of(valid: DataFrame, model_bc, sectors: DataFrame, seed: int = DEFAULT_SEED,
                        n_places: int = N_PLACES) -> DataFrame:
     """Predicted area and ``n_places`` places drawn with replacement from its sector."""
+    # Predictions feed both the draws and the final rows, so they are computed once.
     pred = score_examples(valid, model_bc, "request_id", "items", ["predicted"], length="seq_len")
-    pred = pred.join(valid.select("request_id", "user"), "request_id")
+    pred = pred.join(valid.select("request_id", "user"), "request_id").persist(StorageLevel.MEMORY_AND_DISK)
     counts = sectors.groupBy("item").agg(F.count(F.lit(1)).alias("_count"))
     with_count = pred.join(F.broadcast(counts.withColumnRenamed("item", "predicted_item")),
                            "predicted_item", "left")
@@ -295,7 +317,9 @@ def recommend_batch(spark: SparkSession, data_dir: str, out_dir: str | None = No
     parsed.where(F.col("reason").isNotNull()).select("request_id", "received_at", "body", "reason") \
         .write.mode("overwrite").parquet(f"{out}/quarantine")
     valid = parsed.where(F.col("reason").isNull())
-    recs = recommendations_of(valid, bc, sectors_table(spark, data_dir), seed)
+    sectors = sectors_table(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    recs = recommendations_of(valid, bc, sectors, seed)
     recs.write.mode("overwrite").parquet(f"{out}/responses")
+    sectors.unpersist()
     return spark.read.parquet(f"{out}/responses")
 
