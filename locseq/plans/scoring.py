@@ -291,6 +291,9 @@ def recommendations_of(valid: DataFrame, model_bc, sectors: DataFrame, seed: int
     # Predictions feed both the draws and the final rows, so they are computed once.
     pred = score_examples(valid, model_bc, "request_id", "items", ["predicted"], length="seq_len")
     pred = pred.join(valid.select("request_id", "user"), "request_id").persist(StorageLevel.MEMORY_AND_DISK)
+    # At most one row per model area: the predicted areas and their sector sizes.
+    predicted = [r[0] for r in pred.select("predicted_item").distinct().collect()]
+    sectors = sectors.where(F.col("item").isin(predicted))
     counts = sectors.groupBy("item").agg(F.count(F.lit(1)).alias("_count"))
     with_count = pred.join(F.broadcast(counts.withColumnRenamed("item", "predicted_item")),
                            "predicted_item", "left")
