@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locseq.llm import languages, toxicity
+from locseq.llm import byte_bpe, languages, mixing, quality, toxicity
 from locseq.llm.words import in_fold
 from locseq.session import table_path
 
@@ -30,3 +32,24 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, model, ["doc_id"])
     return scored.select("doc_id", in_fold(3).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule statistics of every document and whether it is fit for training."""
+    docs = read_documents(spark, data_dir)
+    forest = quality.fit_quality(docs, spark.read.parquet(table_path(data_dir, "labels")))
+    judged = quality.judge_quality(docs, forest, ["doc_id"]).withColumn("base_failed", quality.base_failed())
+    kept = ~F.col("base_failed") & (F.col("anomaly") < forest.limit)
+    return judged.select("doc_id", *quality.COUNTS, "base_failed", kept.alias("kept"), "anomaly")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of every document under the multilingual byte-level vocabulary."""
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return byte_bpe.digest_tokens(read_documents(spark, data_dir), ranks, ["doc_id"])
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mixture with weights 1, 2, 3 over the sources takes."""
+    mixed = mixing.mix_sources(mixing.document_sizes(read_documents(spark, data_dir)))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
