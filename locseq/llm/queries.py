@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locseq.llm import byte_bpe, languages, mixing, quality, toxicity
+from locseq.llm import byte_bpe, languages, mixing, personal_data, quality, toxicity
 from locseq.llm.words import in_fold
 from locseq.session import table_path
 
@@ -53,3 +53,11 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mixture with weights 1, 2, 3 over the sources takes."""
     mixed = mixing.mix_sources(mixing.document_sizes(read_documents(spark, data_dir)))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts by kind, a digest of the pattern spans, and all spans."""
+    docs = read_documents(spark, data_dir)
+    found = personal_data.find_personal_data(docs, personal_data.fit_field(docs), ["doc_id"])
+    counts = [F.regexp_count("pattern_spans", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2("pattern_spans", 256).alias("base_sha256"), "spans", "pattern_spans")
