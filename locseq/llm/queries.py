@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locseq.llm import byte_bpe, languages, mixing, personal_data, quality, toxicity
+from locseq.llm import byte_bpe, languages, mixing, near_duplicates, personal_data, quality, toxicity
 from locseq.llm.words import in_fold
 from locseq.session import table_path
 
@@ -61,3 +61,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(docs, personal_data.fit_field(docs), ["doc_id"])
     counts = [F.regexp_count("pattern_spans", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2("pattern_spans", 256).alias("base_sha256"), "spans", "pattern_spans")
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents, and the one document of each that stays."""
+    return near_duplicates.near_duplicates(read_documents(spark, data_dir))

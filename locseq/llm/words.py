@@ -186,7 +186,8 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.RecordBatch], dict], result
         for piece in chunks(batches):
             found = compute(piece)
             yield pa.RecordBatch.from_arrays(
-                [piece.column("row"), *(pa.array(found[name]) for name in fields.names)], ["row", *fields.names])
+                [piece.column("row"), *(x if isinstance(x, pa.Array) else pa.array(x)
+                                        for x in map(found.get, fields.names))], ["row", *fields.names])
 
     schema = StructType([packed.schema["row"], *fields.fields])
     return packed.mapInArrow(run, schema).select("row.*", *fields.names)
