@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locseq.llm import byte_bpe, languages, mixing, near_duplicates, personal_data, quality, toxicity
+from locseq.llm import byte_bpe, languages, mixing, near_duplicates, passages, personal_data, quality, toxicity
 from locseq.llm.words import in_fold
 from locseq.session import table_path
 
@@ -66,3 +66,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, and the one document of each that stays."""
     return near_duplicates.near_duplicates(read_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages that an earlier document holds."""
+    return passages.repeated_passages(read_documents(spark, data_dir))
