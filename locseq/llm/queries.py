@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locseq.llm import byte_bpe, languages, mixing, near_duplicates, passages, personal_data, quality, toxicity
+from locseq.llm import byte_bpe, languages, mixing, near_duplicates, passages, personal_data, quality, sequence_model, toxicity
 from locseq.llm.words import in_fold
 from locseq.session import table_path
 
@@ -71,3 +71,8 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without passages that an earlier document holds."""
     return passages.repeated_passages(read_documents(spark, data_dir))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of the documents outside the held-out fifth."""
+    return sequence_model.score_texts(read_documents(spark, data_dir), in_fold(5))
