@@ -15,6 +15,8 @@ from locseq.session import work_dir
 
 STAGES = [
     ("toxicity", stages.drop_toxic),
+    ("near_duplicates", stages.drop_near_duplicates),
+    ("personal_data", stages.mask_personal_data),
     ("source_mixture", stages.mix),
     ("byte_bpe", stages.encode),
 ]

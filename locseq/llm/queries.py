@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locseq.llm import byte_bpe, languages, mixing, near_duplicates, passages, personal_data, quality, sequence_model, toxicity
+from locseq.llm import byte_bpe, languages, mixing, near_duplicates, passages, personal_data, quality, sequence_model, top_k, toxicity
 from locseq.llm.words import in_fold
 from locseq.session import table_path
 
@@ -76,3 +76,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a model of the documents outside the held-out fifth."""
     return sequence_model.score_texts(read_documents(spark, data_dir), in_fold(5))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    vectors = top_k.integer_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+    return top_k.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors)

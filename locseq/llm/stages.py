@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locseq.llm import byte_bpe, mixing, toxicity
+from locseq.llm import byte_bpe, mixing, near_duplicates, personal_data, toxicity
 from locseq.session import table_path
 
 TOXIC = 0.7
@@ -19,6 +19,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return toxicity.score_toxicity(docs, model).where(F.col("toxicity") < TOXIC).select(docs.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near duplicates, and every row without id."""
+    others = near_duplicates.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    named = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
+
+
+def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, with their personal data masked."""
+    return personal_data.mask_personal_data(docs, personal_data.fit_field(docs))
+
+
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document as often as the source mixture takes it, to the nearest whole repetition."""
     sized = docs.withColumn("size", mixing.word_count(F.col("text")))
