@@ -82,7 +82,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as Parquet under ``folder`` (see :func:`work_dir`) and return the table read back."""
     path = f"{folder}/{name}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
