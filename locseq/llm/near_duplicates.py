@@ -107,9 +107,8 @@ def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.min("text").alias("text")).select("doc_id", text_bytes()))
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (src, dst) of documents whose full sets are linked."""
-    texts = texts_of(docs, pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct())
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +128,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return joined.select("src", "dst", "src_text", "dst_text").mapInArrow(run, pairs.select("src", "dst").schema)
 
 
-def links_to_large_groups(seekers: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
+def links_to_large_groups(seekers: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
     """One link (src, dst), if there is any, of each seeker to each block of a group.
 
     ``seekers`` are rows (node, component) to compare with all ``members`` (node, component)
@@ -138,8 +137,6 @@ def links_to_large_groups(seekers: DataFrame, members: DataFrame, docs: DataFram
     """
     blocks = lambda rows, name: rows.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     plan = blocks(seekers, "seeker_blocks").join(blocks(members, "member_blocks"), "component")
-    texts = texts_of(docs, seekers.select(F.col("node").alias("doc_id"))
-                     .union(members.join(plan, "component", "left_semi").select("node")).distinct())
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (rows.join(plan, "component").join(texts.withColumnRenamed("doc_id", "node"), "node")
@@ -193,7 +190,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     stars = shared.where("node <> hub").select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct()
     screened = stars.join(sketch("src"), "src").join(sketch("dst"), "dst").where(alike("src_sketch", "dst_sketch"))
     tested = stored(screened.select("src", "dst"), folder, "star-pairs")
-    links = stored(confirmed(tested, docs), folder, "star-links")
+    # all documents that are compared share a band with another
+    texts = stored(texts_of(docs, shared.select(F.col("node").alias("doc_id")).distinct()), folder, "texts")
+    links = stored(confirmed(tested, texts), folder, "star-links")
 
     involved = shared.select(F.col("node").alias("user_id")).distinct()
     groups = connected_components(involved, links).withColumnRenamed("user_id", "node")
@@ -214,8 +213,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .select("band", F.struct("size", "component").alias("large")).distinct())
     seekers = stored(apart.join(large, "band").where(F.struct("size", "component") < F.col("large"))
                      .select("node", F.col("large.component").alias("component")).distinct(), folder, "seekers")
-    every = (links.unionByName(stored(confirmed(more, docs), folder, "cross-links"))
-             .unionByName(stored(links_to_large_groups(seekers, groups, docs), folder, "group-links")))
+    every = (links.unionByName(stored(confirmed(more, texts), folder, "cross-links"))
+             .unionByName(stored(links_to_large_groups(seekers, groups, texts), folder, "group-links")))
 
     final = connected_components(involved, every).select(F.col("user_id").alias("first"), "component")
     return (members.join(final, "first", "left")
