@@ -49,3 +49,12 @@ def has_nan(arr: Column) -> Column:
 def is_missing(c: Column, floating: bool) -> Column:
     """Null, or NaN for floating columns."""
     return (c.isNull() | F.isnan(c)) if floating else c.isNull()
+
+
+def strict_json(text: Column, kind: str) -> Column:
+    """The single JSON value of type ``kind`` that ``text`` holds; null if anything else is in it.
+
+    As the only element of a list, the value cannot be followed by other text unseen.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(wrapped) == 1, wrapped[0])

@@ -15,8 +15,8 @@ import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from locseq.functions.arrays import strict_json
 from locseq.functions.hashing import uniform_int
 from locseq.operators.rnn import EPS, WEIGHT_NAMES, NextAreaModel, in_range, score_examples
 from locseq.plans import splits
@@ -251,19 +251,15 @@ def write_metric_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 # --- recommendations -------------------------------------------------------------
 
-REQUEST_SCHEMA = T.StructType([
-    T.StructField("items", T.ArrayType(T.LongType())),
-    T.StructField("timestamps", T.ArrayType(T.LongType())),
-    T.StructField("seq_len", T.LongType()),
-    T.StructField("user", T.StringType()),
-])
+REQUEST_BODY = "struct<items: array<bigint>, timestamps: array<bigint>, seq_len: bigint, user: string>"
 
 
 def parse_requests(requests: DataFrame, n_items: int) -> DataFrame:
     """Requests with parsed fields and a ``reason`` when invalid; repeated ids once."""
-    body = F.from_json(F.col("body"), REQUEST_SCHEMA)
+    body = strict_json(F.col("body"), REQUEST_BODY)
     df = requests.dropDuplicates(["request_id"]).select("request_id", "received_at", "body", body.alias("r"))
     user_text = F.regexp_replace(F.col("r.user"), '^"|"$', "")
+    user = F.when(user_text.rlike(r"^-?[0-9]+$"), user_text.try_cast("long"))
     items = F.col("r.items")
     reason = (F.when(F.col("body").isNull(), "no body")
               .when(F.col("r").isNull() | ~F.trim(F.col("body")).startswith("{"), "body is not a JSON object")
@@ -272,10 +268,10 @@ def parse_requests(requests: DataFrame, n_items: int) -> DataFrame:
               .when(~in_range(items, 0, n_items - 1), "area outside the model's range")
               .when(F.col("r.seq_len").isNull(), "seq_len missing")
               .when((F.col("r.seq_len") < 1) | (F.col("r.seq_len") > F.size(items)), "seq_len out of range")
-              .when(F.col("r.user").isNull() | ~user_text.rlike(r"^[0-9]+$"), "user is not an integer"))
+              .when(user.isNull(), "user is not an integer"))
     return df.select("request_id", "received_at", "body", F.col("r.items").alias("items"),
                      F.col("r.seq_len").cast("int").alias("seq_len"),
-                     F.when(user_text.rlike(r"^[0-9]+$"), user_text.cast("long")).alias("user"),
+                     user.alias("user"),
                      reason.alias("reason"))
 
 

@@ -19,6 +19,7 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from locseq.functions.arrays import strict_json
 from locseq.functions.hashing import uniform, uniform_int
 from locseq.session import work_dir
 from locseq.sources.tables import USER_HISTORIES_SCHEMA, read_table
@@ -34,7 +35,7 @@ VALID_SHARE = 0.1
 
 def parse_long_list(text: Column) -> Column:
     """JSON list text to array<bigint>; null when it is not a list of integers."""
-    parsed = F.from_json(text, "array<bigint>")
+    parsed = strict_json(text, "array<bigint>")
     return F.when(F.forall(parsed, lambda x: x.isNotNull()), parsed)
 
 
@@ -159,7 +160,7 @@ def sample_slices(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
 def next_token_windows_of(examples: DataFrame, seed: int = DEFAULT_SEED, lo: int = WINDOW_MIN,
                           hi: int = WINDOW_MAX, warmup: int = WARMUP) -> DataFrame:
     """One random window of lo..hi events per row; every event after the first
-    ``warmup`` positions of the row is a next-area target of the prefix before it.
+    ``warmup`` events of the window is a next-area target of the events before it.
 
     ``targets[j]`` is the area at window position ``first_target + j`` (0-based), to be
     predicted from the window's events before it.
@@ -173,8 +174,7 @@ def next_token_windows_of(examples: DataFrame, seed: int = DEFAULT_SEED, lo: int
     df = df.withColumn("start", start.cast("int"))
     items = F.slice("train_items", F.col("start") + 1, F.col("length"))
     times = F.slice("train_times", F.col("start") + 1, F.col("length"))
-    # Positions inside the window whose absolute index is at least the warm-up.
-    first = F.greatest(F.lit(warmup) - F.col("start"), F.lit(1))
+    first = F.lit(max(warmup, 1))
     df = df.select("row_idx", "start", "length", items.alias("items"), times.alias("times"),
                    first.cast("int").alias("first_target"))
     targets = F.when(F.col("first_target") < F.col("length"),

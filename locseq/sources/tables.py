@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from locseq.session import table_path
+from locseq.session import prepare_session, table_path
 
 CHECKINS_SCHEMA = T.StructType([
     T.StructField("checkin_id", T.LongType()),
@@ -82,7 +82,8 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table of ``data_dir`` with its declared schema."""
+    """Read one input table of ``data_dir`` with its declared schema, its timestamps as UTC."""
+    prepare_session(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
