@@ -25,7 +25,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 WIDE_SPACE = re.compile("[%s]" % "".join(map(chr, [
     0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])))
 PIECE = re.compile(rb"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
-CACHED_PIECES = 200_000
+CACHED_PIECES = 100_000
 
 
 def byte_characters() -> list[str]:
