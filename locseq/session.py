@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str = "local[*]", app_name: str = "locseq",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -80,9 +82,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under ``folder`` (see :func:`work_dir`) and return the table read back."""
+    """Write ``df`` as Parquet under ``folder`` (see :func:`work_dir`) and return the table read back.
+
+    The table replaces the plan that made it, so Spark may drop that plan's shuffle files at once.
+    """
     path = f"{folder}/{name}"
-    df.write.option("compression", "zstd").parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
