@@ -13,7 +13,7 @@ Texts under 13 words, empty and null texts and rows without id keep all their wo
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import compress
 
 import numpy as np
@@ -25,6 +25,8 @@ from locseq.llm.words import Texts, chunks, map_texts, text_bytes
 from locseq.session import stored, work_dir
 
 WINDOW, SEED = 13, 5
+#: Anchors keep 48 bits: they only nominate windows, which are compared by their full hashes.
+ANCHOR_SHIFT = np.uint64(16)
 
 
 def windows_and_anchors(column: pa.Array) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray]:
@@ -40,24 +42,29 @@ def windows_and_anchors(column: pa.Array) -> tuple[Texts, np.ndarray, np.ndarray
         step = min(reach, span - reach)
         least = np.minimum(least[:len(least) - step], least[step:]) if len(least) > step else least[:0]
         reach += step
-    return texts, first, windows, least[first] if len(first) else windows
+    return texts, first, windows, least[first] >> ANCHOR_SHIFT if len(first) else windows
 
 
 def per_document(values: np.ndarray, doc: np.ndarray, count: int) -> pa.Array:
-    """Values in document order as one list per document."""
-    ends = np.searchsorted(doc, np.arange(count + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64)))
+    """The distinct values of each document as one list per document."""
+    order = np.lexsort((values, doc))
+    values, doc = values[order], doc[order]
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = (values[1:] != values[:-1]) | (doc[1:] != doc[:-1])
+    ends = np.searchsorted(doc[new], np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values[new].view(np.int64)))
+
+
+def words_digest(words: Iterable[bytes]) -> str:
+    return hashlib.sha256(b" ".join(words)).hexdigest()
 
 
 def seeds(piece: pa.RecordBatch) -> dict:
     """Word count, digest of the words, and the anchors of each text."""
     column = piece.column("text")
     texts, first, _, anchors = windows_and_anchors(column)
-    doc = texts.doc[first]
-    new = np.ones(len(first), dtype=bool)
-    new[1:] = (anchors[1:] != anchors[:-1]) | (doc[1:] != doc[:-1])
-    return {"n_words": texts.n_words, "words_sha256": [hashlib.sha256(b" ".join(t.as_py().split())).hexdigest() for t in column],
-            "anchors": per_document(anchors[new], doc[new], len(column))}
+    return {"n_words": texts.n_words, "words_sha256": [words_digest(t.as_py().split()) for t in column],
+            "anchors": per_document(anchors, texts.doc[first], len(column))}
 
 
 def extensions(piece: pa.RecordBatch) -> dict:
@@ -77,7 +84,7 @@ def removals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in chunks(batches):
         texts, first, windows, _ = windows_and_anchors(piece.column("text"))
         bounds = np.searchsorted(texts.doc[first], np.arange(texts.count + 1))
-        removed, digests, spans = [], [], []
+        removed, whole, digests, spans = [], [], [], []
         for i, repeated in enumerate(piece.column("repeated")):
             part = slice(bounds[i], bounds[i + 1])
             starts = first[part][np.isin(windows[part], repeated.values.to_numpy().view(np.uint64))] - texts.first[i]
@@ -88,18 +95,27 @@ def removals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             turns = np.flatnonzero(np.diff(np.concatenate([[False], covered]).astype(np.int8)))
             words = piece.column("text")[i].as_py().split()
             removed.append(int(covered.sum()))
-            digests.append(hashlib.sha256(b" ".join(compress(words, ~covered[:-1]))).hexdigest())
+            whole.append(words_digest(words))
+            digests.append(words_digest(compress(words, ~covered[:-1])))
             spans.append(turns.tolist())
-        yield pa.record_batch({"doc_id": piece.column("doc_id"), "words_sha256": piece.column("words_sha256"),
+        yield pa.record_batch({"doc_id": piece.column("doc_id"), "words_sha256": pa.array(whole, pa.string()),
                                "removed": pa.array(removed, pa.int64()), "kept": pa.array(digests, pa.string()),
                                "passages": pa.array(spans, pa.list_(pa.int64()))})
 
 
-def shared_keys(rows: DataFrame, lists: str, key: str) -> DataFrame:
-    """(doc_id, key, first): keys in the lists of more than one document, with the first of them."""
-    single = rows.select("doc_id", F.explode(lists).alias(key))
-    owners = single.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return single.join(owners.where("first < last").select(key, "first"), key)
+def shared_anchors(rows: DataFrame) -> DataFrame:
+    """(doc_id, shared): the anchors of each document that other rows hold too."""
+    single = rows.select("doc_id", F.explode("anchors").alias("anchor"))
+    common = single.groupBy("anchor").count().where("count > 1").select("anchor")
+    return single.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
+
+
+def earlier_windows(found: DataFrame) -> DataFrame:
+    """(doc_id, repeated): the windows of each document that a document with a smaller id holds."""
+    single = found.select("doc_id", F.explode("windows").alias("window"))
+    owners = single.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return (single.join(owners.where("first < last").select("window", "first"), "window").where("first < doc_id")
+            .groupBy("doc_id").agg(F.collect_set("window").alias("repeated")))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -113,16 +129,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     copies = rows.where(f"n_words >= {WINDOW}").groupBy("words_sha256").agg(F.min("doc_id").alias("original"))
     rows = rows.join(copies, "words_sha256", "left")
 
-    anchors = (shared_keys(rows.where("doc_id = original"), "anchors", "anchor")
-               .groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")))
-    held = docs.select("doc_id", "text").join(anchors, "doc_id")
-    found = stored(map_texts(held, extensions, "windows array<long>"), folder, "extensions").where("size(windows) > 0")
-
-    repeats = (shared_keys(found, "windows", "window").where("first < doc_id")
-               .groupBy("doc_id").agg(F.collect_set("window").alias("repeated")))
-    trimmed = (found.select("doc_id", text_bytes()).join(repeats, "doc_id")
-               .join(rows.where("doc_id = original").select("doc_id", "words_sha256"), "doc_id")
-               .select("doc_id", "words_sha256", "text", "repeated")
+    # Texts are fetched twice, by the windows to find and by the words to remove; no copy of them is kept.
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    anchors = stored(shared_anchors(rows.where("doc_id = original")), folder, "anchors")
+    found = stored(map_texts(texts.join(anchors, "doc_id"), extensions, "windows array<long>", ["doc_id", "shared"])
+                   .select("doc_id", "windows").where("size(windows) > 0"), folder, "windows")
+    repeats = stored(earlier_windows(found), folder, "repeats")
+    trimmed = (texts.select("doc_id", text_bytes()).join(repeats, "doc_id")
                .mapInArrow(removals, "doc_id long, words_sha256 string, removed long, kept string, passages array<long>"))
 
     copy = F.coalesce(F.col("original") < F.col("doc_id"), F.lit(False))
