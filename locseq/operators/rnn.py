@@ -9,7 +9,8 @@ The weights form a small table of fixed size (a few hundred thousand numbers,
 independent of the data), so they are read once and shipped to executors as a
 broadcast variable. Examples are scored in Arrow batches by ``mapInPandas``: the
 rows of a batch are sorted by length and advanced together, one matrix product per
-time step, with NumPy in double precision.
+time step, with NumPy in double precision. Events are laid out step by step without
+padding, so one very long sequence among short ones costs only its own events.
 """
 
 from __future__ import annotations
@@ -26,6 +27,35 @@ WEIGHT_NAMES = ["item_embedding", "rnn.weight_ih", "rnn.weight_hh", "rnn.bias",
                 "norm.var", "norm.weight", "norm.bias", "head.weight", "head.bias"]
 
 
+class Steps:
+    """A batch of sequences laid out by time step, longest sequence first.
+
+    ``order`` lists the sequences by falling length; step t advances the first
+    ``len(steps[t])`` of them with the areas ``steps[t]``.
+    """
+
+    def __init__(self, seqs: list[np.ndarray]):
+        lengths = np.array([len(s) for s in seqs], dtype=np.int64)
+        self.order = np.argsort(-lengths, kind="stable")
+        self.items = np.concatenate([seqs[i] for i in self.order] + [np.zeros(0, np.int64)]).astype(np.int64)
+        lengths = lengths[self.order]
+        position = np.arange(len(self.items)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        self.items = self.items[np.argsort(position, kind="stable")]
+        self.ends = np.cumsum(np.bincount(position))
+
+    def __len__(self) -> int:
+        return len(self.ends)
+
+    def __getitem__(self, t: int) -> np.ndarray:
+        return self.items[self.ends[t - 1] if t else 0:self.ends[t]]
+
+    def restore(self, rows: np.ndarray) -> np.ndarray:
+        """Rows in length order back in the order of the batch."""
+        out = np.empty_like(rows)
+        out[self.order] = rows
+        return out
+
+
 @dataclass
 class NextAreaModel:
     item_embedding: np.ndarray
@@ -61,30 +91,18 @@ class NextAreaModel:
         return [(n, [int(s) for s in v.shape], [float(x) for x in v.ravel()])
                 for n, v in zip(WEIGHT_NAMES, values)]
 
+    def projected(self) -> np.ndarray:
+        """Input projection of every area."""
+        return self.item_embedding @ self.weight_ih.T + self.bias
+
     def encode(self, seqs: list[np.ndarray]) -> np.ndarray:
         """Final hidden state of every sequence (rows in input order)."""
-        n = len(seqs)
-        h = np.zeros((n, self.width))
-        if n == 0:
-            return h
-        lengths = np.array([len(s) for s in seqs])
-        order = np.argsort(-lengths, kind="stable")
-        sorted_len = lengths[order]
-        hs = np.zeros((n, self.width))
-        # Input projections of all areas, computed once per batch; rows padded into one
-        # matrix in length order so that step t advances the first ``active`` rows.
-        proj = self.item_embedding @ self.weight_ih.T + self.bias
-        steps = int(sorted_len[0])
-        padded = np.zeros((n, steps), dtype=np.int64)
-        for row, i in enumerate(order):
-            padded[row, :lengths[i]] = seqs[i]
-        active_at = n - np.searchsorted(sorted_len[::-1], np.arange(steps), side="right")
-        w_hh_t = self.weight_hh.T
-        for t in range(steps):
-            active = int(active_at[t])
-            hs[:active] = np.tanh(proj[padded[:active, t]] + hs[:active] @ w_hh_t)
-        h[order] = hs
-        return h
+        steps, inputs = Steps(seqs), self.projected()
+        h = np.zeros((len(seqs), self.width))
+        for t in range(len(steps)):
+            areas = steps[t]
+            h[:len(areas)] = np.tanh(inputs[areas] + h[:len(areas)] @ self.weight_hh.T)
+        return steps.restore(h)
 
     def normalise(self, h: np.ndarray, mean: np.ndarray | None = None, var: np.ndarray | None = None) -> np.ndarray:
         m = self.norm_mean if mean is None else mean
