@@ -196,6 +196,30 @@ def random_permutation_rank(df: DataFrame, key: str, seed: int, tag: str, out_co
     return global_index(df.withColumn("_h", h), ["_h", key], out_col, lead=F.col("_h")).drop("_h")
 
 
+def walked_vertices(edges: DataFrame, vertices: DataFrame, share: float, length: int, seed: int) -> DataFrame:
+    """Vertices that short random walks visit, all walks taking each step together.
+
+    Walks start at a random ``share`` of the vertices and take up to ``length`` steps,
+    each to a uniformly drawn neighbour. Neighbours are numbered once, so a step looks
+    up one row per walk however many friends a vertex has.
+    """
+    both = both_directions(edges.select("src", "dst"))
+    span = both.agg(F.max("dst")).first()[0] or 0
+    lead = F.col("src").cast("double") + F.col("dst").cast("double") / F.lit(float(span + 1))
+    numbered = cut_lineage(global_index(both, ["src", "dst"], "_n", lead=lead))
+    starts = cut_lineage(numbered.groupBy(F.col("src").alias("user_id")).agg(
+        F.min("_n").alias("_first"), F.count(F.lit(1)).alias("_degree")))
+    at = cut_lineage(vertices.where(uniform(seed, "walk_start", F.col("user_id")) < F.lit(share))
+                     .select(F.col("user_id").alias("walk"), "user_id"))
+    visited = at.select("user_id")
+    for step in range(length):
+        pick = F.col("_first") + uniform_int(seed, f"walk_step{step}", F.col("_degree"), F.col("walk"))
+        at = cut_lineage(at.join(starts, "user_id").select("walk", pick.alias("_n"))
+                         .join(numbered.select("_n", F.col("dst").alias("user_id")), "_n").select("walk", "user_id"))
+        visited = visited.unionByName(at.select("user_id"))
+    return visited.distinct()
+
+
 def ranked_neighbours(edges: DataFrame, seed: int, tag: str) -> DataFrame:
     """Both directions of every edge with a keyed random rank of dst among src's neighbours."""
     both = both_directions(edges.select("src", "dst"))

@@ -109,8 +109,14 @@ class NextAreaModel:
         v = self.norm_var if var is None else var
         return (h - m) / np.sqrt(v + EPS) * self.norm_weight + self.norm_bias
 
-    def scores(self, h: np.ndarray) -> np.ndarray:
-        return self.normalise(h) @ self.head_weight.T + self.head_bias
+    def scores(self, h: np.ndarray, side: np.ndarray | None = None) -> np.ndarray:
+        z = self.normalise(h)
+        return (z if side is None else np.hstack([z, side])) @ self.head_weight.T + self.head_bias
+
+
+def stacked(column: pd.Series) -> np.ndarray:
+    """A column of equally long arrays as one matrix."""
+    return np.stack([np.asarray(v, dtype=np.float64) for v in column])
 
 
 def target_rank(scores: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -149,7 +155,7 @@ def drop_positions(n: int, d: int, seed: int, row: int) -> np.ndarray:
 
 def score_examples(df: DataFrame, model_bc, key: str, items: str, outputs: list[str],
                    target: str | None = None, length: str | None = None, k: int = 10,
-                   drop: tuple[str, str, int] | None = None) -> DataFrame:
+                   drop: tuple[str, str, int] | None = None, side: str | None = None) -> DataFrame:
     """Run the model over ``items`` (first ``length`` elements when given) of each row.
 
     Returns ``key`` plus the requested outputs: the final ``state``, all ``scores``,
@@ -157,8 +163,9 @@ def score_examples(df: DataFrame, model_bc, key: str, items: str, outputs: list[
     ties) and the ``top`` k areas (score descending, then id descending).
     ``drop = (level column, row column, seed)`` first removes that many random
     positions from every sequence longer than the level (see :func:`drop_positions`).
+    ``side`` names a column of user vectors for models whose head reads one.
     """
-    cols = [key, items] + ([target] if target else []) + ([length] if length else [])
+    cols = [key, items] + ([target] if target else []) + ([length] if length else []) + ([side] if side else [])
     if drop:
         cols += [c for c in drop[:2] if c not in cols]
     schema = ", ".join([f"{key} long"] + [OUTPUT_SCHEMAS[o] for o in outputs])
@@ -166,6 +173,8 @@ def score_examples(df: DataFrame, model_bc, key: str, items: str, outputs: list[
     def run(batches):
         model: NextAreaModel = model_bc.value
         for pdf in batches:
+            if not len(pdf):
+                continue
             seqs = [np.asarray(s, dtype=np.int64) for s in pdf[items]]
             if length:
                 seqs = [s[:int(n)] for s, n in zip(seqs, pdf[length])]
@@ -178,7 +187,7 @@ def score_examples(df: DataFrame, model_bc, key: str, items: str, outputs: list[
                 out["state"] = list(h)
             need_scores = any(o in outputs for o in ["scores", "rank", "loss", "predicted", "top"])
             if need_scores:
-                s = model.scores(h)
+                s = model.scores(h, stacked(pdf[side]) if side else None)
                 if "scores" in outputs:
                     out["scores"] = list(s)
                 if target and ("rank" in outputs or "loss" in outputs):

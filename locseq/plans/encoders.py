@@ -11,11 +11,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locseq.operators import gnn
+from locseq.operators import gnn, rnn_train
 from locseq.operators import graph as G
 from locseq.operators.ids import global_index
+from locseq.operators.rnn import in_range, score_examples
 from locseq.plans import graph as graph_plans
 from locseq.plans import vectors
+from locseq.plans.training import N_ITEMS
+from locseq.session import cut_lineage
 
 WIDTH = 128
 GAT_WIDTHS = [128, 74, 128, 128]
@@ -31,6 +34,16 @@ def vertex_states(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return v, edges
 
 
+def sequence_states(spark: SparkSession, data_dir: str, seed: int) -> tuple[DataFrame, DataFrame]:
+    """(vertex states, graph edges), states being training windows under a seeded recurrence."""
+    verts, edges = graph_plans.load_graph(spark, data_dir)
+    examples = graph_plans.next_area_examples(spark, data_dir).where(in_range(F.col("train_items"), 0, N_ITEMS - 1))
+    model = spark.sparkContext.broadcast(rnn_train.init_model(N_ITEMS, WIDTH, seed))
+    states = score_examples(examples, model, "user_id", "train_items", ["state"])
+    return cut_lineage(verts.join(states, "user_id", "left").select(
+        "user_id", F.coalesce("state", F.array_repeat(F.lit(0.0), WIDTH)).alias("h"))), edges
+
+
 def sage_encode(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     states, edges = vertex_states(spark, data_dir)
     return gnn.sage_encode(states, edges, gnn.sage_layers(WIDTH, seed)).select(
@@ -52,7 +65,7 @@ def shuffled_states(states: DataFrame, seed: int) -> DataFrame:
 
 def infomax_scores(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per vertex: discriminator scores of its clean and corrupted encodings; and the loss."""
-    states, edges = vertex_states(spark, data_dir)
+    states, edges = sequence_states(spark, data_dir, seed)
     layers = gnn.gat_layers(GAT_WIDTHS, seed)
     clean = gnn.gat_encode(states, edges, layers)
     corrupted = gnn.gat_encode(shuffled_states(states, seed), edges, layers)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from locseq.functions.hashing import hash_u32, uniform_bits
 from locseq.operators import graph as G
 from locseq.operators.ids import global_index
-from locseq.plans.prepare import MIN_EVENTS, load_clean_checkins, next_area_examples
+from locseq.plans.prepare import (MIN_EVENTS, NEXT_AREA_EXAMPLES_SQL, example_users, load_clean_checkins,
+                                  next_area_examples)
 from locseq.session import cut_lineage, work_dir
 from locseq.sources.tables import read_friendships
 
@@ -115,16 +116,16 @@ def split_users_of(users: DataFrame, seed: int = DEFAULT_SEED, share: float = TR
 
 
 def split_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_users_of(next_area_examples(spark, data_dir))
+    return split_users_of(example_users(spark, data_dir))
 
 
 def induced_subgraph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Edges among the training users, renumbered by ascending raw id; writes the node map."""
     out = out_dir or work_dir(spark, "induced-subgraph")
     _, edges = load_graph(spark, data_dir)
-    examples = next_area_examples(spark, data_dir)
-    split = split_users_of(examples)
-    train = examples.join(split.where(F.col("split") == "train"), "user").select("user_id")
+    users = cut_lineage(example_users(spark, data_dir))
+    split = split_users_of(users)
+    train = users.join(split.where(F.col("split") == "train"), "user").select("user_id")
     node_map = G.renumber(train)
     node_map.write.mode("overwrite").parquet(f"{out}/node_map")
     return G.induced_edges(edges, spark.read.parquet(f"{out}/node_map"))
@@ -318,6 +319,31 @@ SELECT pos_src, pos_dst, CASE WHEN coin = 0 THEN v.user_id ELSE pos_src END AS s
 FROM drawn d JOIN vidx v ON v.i = d.i"""
 
 
+LINK_EXAMPLES_SQL = f"""
+WITH negatives AS ({NEGATIVE_EDGES_SQL}), positives AS ({BUILD_GRAPH_SQL})
+SELECT src, dst, 1 AS label FROM positives UNION ALL SELECT src, dst, 0 FROM negatives"""
+
+NODE_FEATURES_SQL = f"""
+WITH examples AS ({NEXT_AREA_EXAMPLES_SQL}), degrees AS ({GRAPH_SQL} SELECT user_id, degree FROM deg)
+SELECT user_id, "user", train_items, test_items, train_label, test_label, seq_len, degree
+FROM examples JOIN degrees USING (user_id)"""
+
+GRAPH_PROFILE_SQL = f"""
+SELECT s.*, c.avg_clustering, a.assortativity, k.n_components, k.largest_component
+FROM ({GRAPH_SUMMARY_SQL}) s, ({CLUSTERING_SQL}) c, ({ASSORTATIVITY_SQL}) a,
+     (SELECT count(DISTINCT component) AS n_components, max(component_size) AS largest_component
+      FROM ({CONNECTED_COMPONENTS_SQL})) k"""
+
+INDUCED_SUBGRAPH_SQL = GRAPH_SQL + f""",
+numbered AS (SELECT user_id, row_number() OVER (ORDER BY user_id) - 1 AS u FROM vertices),
+drawn AS (SELECT user_id, row_number() OVER (ORDER BY
+    CAST(('0x' || substr(md5('{DEFAULT_SEED}:split_users:' || u), 1, 8)) AS BIGINT), u) - 1 AS r FROM numbered),
+train AS (SELECT user_id, row_number() OVER (ORDER BY user_id) - 1 AS new_id FROM drawn
+          WHERE r < floor({TRAIN_SHARE} * (SELECT count(*) FROM vertices)))
+SELECT a.new_id AS src, b.new_id AS dst, e.src AS src_user_id, e.dst AS dst_user_id
+FROM edges e JOIN train a ON a.user_id = e.src JOIN train b ON b.user_id = e.dst"""
+
+
 WALK_LIMIT = 10000
 
 
@@ -348,14 +374,16 @@ def sample_neighborhoods(spark: SparkSession, data_dir: str, seed: int = DEFAULT
     """Mini-batch subgraphs for link training: (batch, hop, node, neighbour) rows.
 
     Supervision edges are shuffled into batches of ``batch_edges``; every batch also
-    gets half as many negative pairs. The seed nodes are the ends of both. Hop h takes,
-    for every node reached at hop h - 1, all its neighbours (fanout -1) or ``fanout`` of
-    them drawn by a keyed hash; the per-node limit is a ``row_number`` filter, which
-    Spark applies per task before the shuffle, so a hub ships at most ``fanout`` rows
-    from each task.
+    gets half as many negative pairs. The seed nodes are the ends of both. Neighbours
+    come from the message edges alone, so no edge to be predicted is ever shown. Hop h
+    takes, for every node reached at hop h - 1, all its neighbours (fanout -1) or
+    ``fanout`` of them drawn by a keyed hash; the per-node limit is a ``row_number``
+    filter, which Spark applies per task before the shuffle, so a hub ships at most
+    ``fanout`` rows from each task.
     """
     vertices, edges = load_graph(spark, data_dir)
-    sup = split_links_of(edges, seed).where(F.col("role") == "supervision").select("src", "dst")
+    roles = cut_lineage(split_links_of(edges, seed))
+    sup = roles.where(F.col("role") == "supervision").select("src", "dst")
     keyed = sup.withColumn("_h", hash_u32(seed, "neighbourhood_batches", F.col("src"), F.col("dst")))
     ranked = global_index(keyed, ["_h", "src", "dst"], "_r", lead=F.col("_h"))
     seeds = ranked.select((F.floor(F.col("_r") / batch_edges)).cast("long").alias("batch"), "src", "dst", "_r")
@@ -366,7 +394,7 @@ def sample_neighborhoods(spark: SparkSession, data_dir: str, seed: int = DEFAULT
     pairs = seeds.select("batch", "src", "dst").unionByName(neg)
     frontier = pairs.select("batch", F.explode(F.array("src", "dst")).alias("node")).distinct()
     frontier = cut_lineage(frontier)
-    both = cut_lineage(G.both_directions(edges.select("src", "dst")))
+    both = cut_lineage(G.both_directions(roles.where(F.col("role") == "message").select("src", "dst")))
     hops = []
     for hop, fanout in enumerate(fanouts, start=1):
         cand = frontier.join(both.withColumnRenamed("src", "node").withColumnRenamed("dst", "neighbour"), "node")

@@ -8,9 +8,8 @@ caps dense ids at 20000, and adds next-area targets and the text exports.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from locseq.operators.checkins import clean_checkins, quarantined_checkins
 from locseq.operators.grid import assign_grid
 from locseq.operators.ids import global_index, small_index
 from locseq.operators.sequences import first_events, next_item_split, sorted_sequences
-from locseq.session import cut_lineage, work_dir
+from locseq.session import cut_lineage, stored, work_dir
 from locseq.sources.tables import read_checkins, read_friendships
 
 MIN_EVENTS = 4
@@ -31,15 +30,20 @@ def load_clean_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_checkins(read_checkins(spark, data_dir))
 
 
+def stored_clean_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean check-ins, written once for jobs that read them several times."""
+    return stored(load_clean_checkins(spark, data_dir), work_dir(spark, "clean-checkins"), "checkins")
+
+
 def area_events(clean: DataFrame, q: int = 15, approximate: bool = False) -> tuple[DataFrame, DataFrame]:
     """Clean check-ins with their grid area id, and the area map (area_key, item).
 
     Areas are numbered by the code-point order of their key text among occupied keys;
-    the map has at most q*q rows, so it is numbered in one task and broadcast.
+    the map has at most q*q rows, so it is numbered in one task, kept and broadcast.
     """
     gridded = assign_grid(clean, q, approximate)
     area_map = small_index(gridded.select("area_key").distinct(), ["area_key"], "item")
-    area_map = area_map.withColumn("item", F.col("item").cast("int"))
+    area_map = cut_lineage(area_map.withColumn("item", F.col("item").cast("int")))
     events = gridded.join(F.broadcast(area_map), "area_key")
     return events, area_map
 
@@ -99,11 +103,6 @@ class PreparedDataset:
     user_map: DataFrame
     area_map: DataFrame
     events: DataFrame
-    persisted: list = field(default_factory=list)
-
-    def release(self) -> None:
-        for df in self.persisted:
-            df.unpersist()
 
 
 def build_dataset(clean: DataFrame, friendships: DataFrame, q: int = 15,
@@ -111,14 +110,11 @@ def build_dataset(clean: DataFrame, friendships: DataFrame, q: int = 15,
                   approximate: bool = False) -> PreparedDataset:
     """The shared preparation path (both variants).
 
-    The clean and gridded check-ins feed several outputs (edges, areas, users,
-    sequences, sectors), so they are persisted for the job (memory, spilling to disk;
-    a lost block is recomputed from its lineage) and the user map, one row per kept
-    user, is checkpointed once. ``release()`` drops the persisted blocks.
+    ``clean`` feeds several outputs (grid, users, sequences, sectors), so callers pass
+    a written table. Events are that table with an area looked up per row, which is
+    cheap to repeat; the user map, one row per kept user, is checkpointed once.
     """
-    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
     events, area_map = area_events(clean, q, approximate)
-    events = events.persist(StorageLevel.MEMORY_AND_DISK)
     user_map = dense_users(clean, MIN_EVENTS, friendships if require_friends else None)
     if max_id is not None:
         user_map = user_map.where(F.col("user") <= max_id)
@@ -127,25 +123,23 @@ def build_dataset(clean: DataFrame, friendships: DataFrame, q: int = 15,
     seqs = sorted_sequences(kept_events, ["user", "user_id"], EVENT_ORDER, ["item", "epoch_s"])
     seqs = seqs.select("user", "user_id", F.col("item").alias("items"), F.col("epoch_s").alias("times"))
     edges = renumber_edges(friendships, user_map, max_id)
-    return PreparedDataset(seqs, edges, user_map, area_map, events, [clean, events])
+    return PreparedDataset(seqs, edges, user_map, area_map, events)
 
 
 def serving_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sequences of the serving variant, without writing anything."""
-    ds = build_dataset(load_clean_checkins(spark, data_dir), read_friendships(spark, data_dir))
-    return ds.sequences
+    """Sequences of the serving variant."""
+    return build_dataset(stored_clean_checkins(spark, data_dir), read_friendships(spark, data_dir)).sequences
 
 
 def prepare_serving_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write sequences, edges, sectors, user map and area map; return the sequences."""
     out = out_dir or work_dir(spark, "serving-dataset")
-    ds = build_dataset(load_clean_checkins(spark, data_dir), read_friendships(spark, data_dir))
+    ds = build_dataset(stored_clean_checkins(spark, data_dir), read_friendships(spark, data_dir))
     ds.user_map.write.mode("overwrite").parquet(f"{out}/user_map")
     ds.area_map.write.mode("overwrite").parquet(f"{out}/area_map")
     ds.sequences.write.mode("overwrite").parquet(f"{out}/sequences")
     ds.edges.write.mode("overwrite").parquet(f"{out}/edges")
     sector_places(ds.events).write.mode("overwrite").parquet(f"{out}/sectors")
-    ds.release()
     return spark.read.parquet(f"{out}/sequences")
 
 
@@ -161,25 +155,30 @@ def ingest_checkins(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def first_events_sequences(clean: DataFrame, n: int, q: int = 15) -> tuple[DataFrame, DataFrame]:
     """Sequences of the first ``n`` events of every user with >= 4 clean check-ins.
 
-    Returns (sequences, user_map). No friend filter and no id cap.
+    Returns (sequences, area map). No friend filter and no id cap.
     """
-    events, _ = area_events(clean, q)
+    events, area_map = area_events(clean, q)
     user_map = dense_users(clean, MIN_EVENTS)
     head = first_events(events, "user_id", EVENT_ORDER, n)
     seqs = sorted_sequences(head, ["user_id"], EVENT_ORDER, ["item", "epoch_s"])
     seqs = seqs.join(user_map.select("user_id", "user"), "user_id")
     return seqs.select("user", "user_id", F.col("item").alias("items"),
-                       F.col("epoch_s").alias("times")), user_map
+                       F.col("epoch_s").alias("times")), area_map
 
 
-def examples_from_clean(clean: DataFrame, max_len: int = 30) -> DataFrame:
-    seqs, _ = first_events_sequences(clean, max_len)
-    return seqs.select("user", "user_id", *next_item_split("items", "times"))
+def examples_and_areas(clean: DataFrame, max_len: int = 30) -> tuple[DataFrame, DataFrame]:
+    seqs, area_map = first_events_sequences(clean, max_len)
+    return seqs.select("user", "user_id", *next_item_split("items", "times")), area_map
 
 
 def next_area_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train/test next-area examples from each kept user's first 30 events."""
-    return examples_from_clean(load_clean_checkins(spark, data_dir), 30)
+    return examples_and_areas(stored_clean_checkins(spark, data_dir))[0]
+
+
+def example_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user, user_id) of the examples, found without the grid."""
+    return dense_users(load_clean_checkins(spark, data_dir)).select("user", "user_id")
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) for the grid,
@@ -263,7 +262,7 @@ def area_vocabulary(seqs: DataFrame) -> DataFrame:
 
 
 def research_dataset(spark: SparkSession, data_dir: str) -> PreparedDataset:
-    ds = build_dataset(load_clean_checkins(spark, data_dir), read_friendships(spark, data_dir),
+    ds = build_dataset(stored_clean_checkins(spark, data_dir), read_friendships(spark, data_dir),
                        max_id=RESEARCH_MAX_ID, require_friends=True)
     ds.sequences = with_targets(ds.sequences)
     return ds
@@ -296,7 +295,6 @@ def prepare_research_dataset(spark: SparkSession, data_dir: str, out_dir: str |
     out = out_dir or work_dir(spark, "research-dataset")
     ds = research_dataset(spark, data_dir)
     write_research_exports(ds, out)
-    ds.release()
     return spark.read.parquet(f"{out}/sequences").select(
         "user", "user_id", "items", "times", "target_train", "target_test")
 
@@ -316,7 +314,6 @@ def read_activity_text(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or work_dir(spark, "activity-text")
     ds = research_dataset(spark, data_dir)
     write_research_exports(ds, out)
-    ds.release()
     return parse_activity_text(spark.read.text(f"{out}/activity_text"))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark import StorageLevel
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ from locseq.functions.arrays import strict_json
 from locseq.functions.hashing import uniform_int
 from locseq.operators.rnn import EPS, WEIGHT_NAMES, NextAreaModel, in_range, score_examples
 from locseq.plans import splits
-from locseq.session import work_dir
+from locseq.session import cut_lineage, stored, work_dir
 from locseq.sources.tables import read_table
 
 CUTOFFS = [1, 5, 10, 20, 50, 100]
@@ -29,6 +29,7 @@ DROP_LEVELS = [0, 5, 10, 15]
 DEFAULT_SEED = 42
 TOP_K = 10
 N_PLACES = 10
+USERS_PER_LOOKUP = 500
 
 
 def validate_rows(rows) -> list[tuple]:
@@ -106,7 +107,7 @@ def test_examples(spark: SparkSession, data_dir: str, n_items: int) -> DataFrame
     ex = splits.split_examples(spark, data_dir)
     ok = (in_range(F.col("train_items"), 0, n_items - 1) & in_range(F.col("test_items"), 0, n_items - 1)
           & F.col("test_target").between(0, n_items - 1) & F.col("train_target").between(0, n_items - 1))
-    return ex.where(ok).select("row_idx", F.col("test_items").alias("items"),
+    return ex.where(ok).select("row_idx", "user_id", F.col("test_items").alias("items"),
                                F.col("test_times").alias("times"),
                                F.col("test_target").alias("target"), "seq_len")
 
@@ -115,7 +116,7 @@ def train_examples(spark: SparkSession, data_dir: str, n_items: int) -> DataFram
     ex = splits.split_examples(spark, data_dir)
     ok = (in_range(F.col("train_items"), 0, n_items - 1) & in_range(F.col("test_items"), 0, n_items - 1)
           & F.col("test_target").between(0, n_items - 1) & F.col("train_target").between(0, n_items - 1))
-    return ex.where(ok).select("row_idx", F.col("train_items").alias("items"),
+    return ex.where(ok).select("row_idx", "user_id", F.col("train_items").alias("items"),
                                F.col("train_times").alias("times"),
                                F.col("train_target").alias("target"), "seq_len")
 
@@ -145,7 +146,7 @@ def batch_normalize_of(states: DataFrame, weight: list[float], bias: list[float]
 def batch_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     bc, model = broadcast_model(spark, data_dir)
     states = score_examples(test_examples(spark, data_dir, model.n_items), bc, "row_idx", "items", ["state"])
-    return batch_normalize_of(states, list(model.norm_weight), list(model.norm_bias))
+    return batch_normalize_of(cut_lineage(states), list(model.norm_weight), list(model.norm_bias))
 
 
 def score_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,22 +213,26 @@ def robustness_report(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
 
 
 def embed_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training input area replaced by its saved item vector; null when out of range."""
+    """Each training input area replaced by its saved item vector; null when out of range.
+
+    The vectors (one per model area) are broadcast and looked up in place, a few
+    hundred users at a time, so no event is shuffled.
+    """
     from locseq.plans.prepare import next_area_examples
     w = read_table(spark, data_dir, "model_weights").where(F.col("name") == "item_embedding").first()
-    c, d = int(w["shape"][0]), int(w["shape"][1])
-    rows = [(i, list(w["weights"][i * d:(i + 1) * d])) for i in range(c)]
-    table = spark.createDataFrame(rows, "item int, vector array<double>")
+    table = spark.sparkContext.broadcast(np.asarray(w["weights"], dtype=np.float64).reshape(tuple(w["shape"])))
+
+    def run(batches):
+        vectors = table.value
+        for pdf in batches:
+            for start in range(0, len(pdf), USERS_PER_LOOKUP):
+                part = pdf.iloc[start:start + USERS_PER_LOOKUP]
+                areas = [np.asarray(a, dtype=np.int64) for a in part["train_items"]]
+                found = [list(vectors[a]) if np.all((a >= 0) & (a < len(vectors))) else None for a in areas]
+                yield pd.DataFrame({"user": part["user"].to_numpy(), "vectors": pd.Series(found, dtype=object)})
+
     ex = next_area_examples(spark, data_dir).select("user", "train_items")
-    ok = in_range(F.col("train_items"), 0, c - 1)
-    exploded = ex.where(ok).select("user", F.posexplode("train_items").alias("p", "item"))
-    vectors = (exploded.join(F.broadcast(table), "item")
-               .groupBy("user").agg(F.array_sort(F.collect_list(F.struct("p", "vector"))).alias("_v"))
-               .select("user", F.transform("_v", lambda s: s["vector"]).alias("vectors")))
-    bad = ex.where(~ok | (F.size("train_items") == 0)).select(
-        "user", F.when(F.size("train_items") == 0, F.array().cast("array<array<double>>"))
-        .otherwise(F.lit(None).cast("array<array<double>>")).alias("vectors"))
-    return vectors.unionByName(bad)
+    return ex.mapInPandas(run, "user long, vectors array<array<double>>")
 
 
 def metric_lines(report: DataFrame, run: int = 0, seed: int = 0) -> DataFrame:
@@ -276,8 +281,8 @@ def parse_requests(requests: DataFrame, n_items: int) -> DataFrame:
 
 
 def sectors_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    from locseq.plans.prepare import area_events, load_clean_checkins, sector_places
-    events, _ = area_events(load_clean_checkins(spark, data_dir))
+    from locseq.plans.prepare import area_events, sector_places, stored_clean_checkins
+    events, _ = area_events(stored_clean_checkins(spark, data_dir))
     return sector_places(events).select("item", "place_idx", "latitude", "longitude")
 
 
@@ -286,7 +291,7 @@ def recommendations_of(valid: DataFrame, model_bc, sectors: DataFrame, seed: int
     """Predicted area and ``n_places`` places drawn with replacement from its sector."""
     # Predictions feed both the draws and the final rows, so they are computed once.
     pred = score_examples(valid, model_bc, "request_id", "items", ["predicted"], length="seq_len")
-    pred = pred.join(valid.select("request_id", "user"), "request_id").persist(StorageLevel.MEMORY_AND_DISK)
+    pred = cut_lineage(pred.join(valid.select("request_id", "user"), "request_id"))
     # At most one row per model area: the predicted areas and their sector sizes.
     predicted = [r[0] for r in pred.select("predicted_item").distinct().collect()]
     sectors = sectors.where(F.col("item").isin(predicted))
@@ -309,16 +314,21 @@ def recommendations_of(valid: DataFrame, model_bc, sectors: DataFrame, seed: int
 
 
 def recommend_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                    seed: int = DEFAULT_SEED) -> DataFrame:
+                    seed: int = DEFAULT_SEED, sectors_path: str | None = None) -> DataFrame:
+    """Answer every valid request; write the responses and the quarantined requests.
+
+    ``sectors_path`` names the sectors table of ``prepare_serving_dataset``; without it
+    the sectors are built from the check-ins first.
+    """
     out = out_dir or work_dir(spark, "recommend-batch")
     bc, model = broadcast_model(spark, data_dir)
     parsed = parse_requests(read_table(spark, data_dir, "requests"), model.n_items)
     parsed.where(F.col("reason").isNotNull()).select("request_id", "received_at", "body", "reason") \
         .write.mode("overwrite").parquet(f"{out}/quarantine")
     valid = parsed.where(F.col("reason").isNull())
-    sectors = sectors_table(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    sectors = (spark.read.parquet(sectors_path) if sectors_path
+               else stored(sectors_table(spark, data_dir), work_dir(spark, "sectors"), "sectors"))
     recs = recommendations_of(valid, bc, sectors, seed)
     recs.write.mode("overwrite").parquet(f"{out}/responses")
-    sectors.unpersist()
     return spark.read.parquet(f"{out}/responses")
 

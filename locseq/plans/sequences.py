@@ -18,7 +18,7 @@ from locseq.operators.ids import global_index
 from locseq.operators.sequences import history_by_bin as history_cube
 from locseq.operators.sequences import time_bin, time_bin_edges
 from locseq.plans.prepare import (PREPARE_SERVING_DATASET_SQL, load_clean_checkins,
-                                  next_area_examples, serving_sequences)
+                                  example_users, next_area_examples, serving_sequences)
 
 DEFAULT_SEED = 42
 TRUNCATIONS = [(30, "first"), (100, "first"), (64000, "last")]
@@ -104,7 +104,7 @@ def assign_batches_of(examples: DataFrame, seed: int = DEFAULT_SEED, size: int =
 
 
 def assign_batches(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    return assign_batches_of(next_area_examples(spark, data_dir), seed)
+    return assign_batches_of(example_users(spark, data_dir), seed)
 
 
 def approx_grid_cells_of(clean: DataFrame, q: int = 15, accuracy: int = 20000) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from locseq.functions.arrays import strict_json
 from locseq.functions.hashing import uniform, uniform_int
-from locseq.session import work_dir
+from locseq.session import stored, work_dir
 from locseq.sources.tables import USER_HISTORIES_SCHEMA, read_table
 
 DEFAULT_SEED = 42
@@ -70,7 +70,10 @@ def window_columns(items: str = "items", times: str = "times") -> list[Column]:
 
 def dataset_splits_of(histories: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows as train/test windows, quarantined rows with their reason)."""
-    parsed = parsed_histories(histories)
+    return windows_and_quarantine(parsed_histories(histories))
+
+
+def windows_and_quarantine(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = parsed.where(F.col("reason").isNull()).select("row_idx", "user_id", *window_columns())
     quarantine = parsed.where(F.col("reason").isNotNull()).select(
         "row_idx", "user_id", "location_id_bin", "checkin_time", "reason")
@@ -97,22 +100,16 @@ OUTPUT_COLUMNS = ["row_idx", "user_id", "train_items", "train_times", "train_tar
                   "test_items", "test_times", "test_target", "seq_len"]
 
 
-def read_written_splits(spark: SparkSession, out: str) -> DataFrame:
-    """The written train and test feature tables joined back into one row per example."""
-    tr = spark.read.parquet(f"{out}/train_features")
-    te = spark.read.parquet(f"{out}/test_features")
-    return tr.select("row_idx", "user_id", F.col("items").alias("train_items"),
-                     F.col("times").alias("train_times"), F.col("target").alias("train_target"),
-                     "seq_len").join(
-        te.select("row_idx", F.col("items").alias("test_items"), F.col("times").alias("test_times"),
-                  F.col("target").alias("test_target")), "row_idx").select(*OUTPUT_COLUMNS)
+def convert_histories(histories: DataFrame, out: str) -> DataFrame:
+    """Parse the histories once, write all split tables and return the windows."""
+    parsed = stored(parsed_histories(histories), work_dir(histories.sparkSession, "parsed-histories"), "rows")
+    valid, quarantine = windows_and_quarantine(parsed)
+    write_splits(valid, quarantine, out)
+    return valid.select(*OUTPUT_COLUMNS)
 
 
 def make_dataset_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or work_dir(spark, "dataset-splits")
-    valid, quarantine = dataset_splits_of(read_table(spark, data_dir, "user_histories"))
-    write_splits(valid, quarantine, out)
-    return read_written_splits(spark, out)
+    return convert_histories(read_table(spark, data_dir, "user_histories"), out_dir or work_dir(spark, "dataset-splits"))
 
 
 def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,8 +204,7 @@ def read_splits_of(spark: SparkSession, out: str, seed: int = DEFAULT_SEED,
 
 def read_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "dataset-splits")
-    valid, quarantine = dataset_splits_of(read_table(spark, data_dir, "user_histories"))
-    write_splits(valid, quarantine, out)
+    convert_histories(read_table(spark, data_dir, "user_histories"), out)
     return read_splits_of(spark, out)
 
 
@@ -237,8 +233,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     histories = spark.read.schema(USER_HISTORIES_SCHEMA).parquet(args.input)
-    valid, quarantine = dataset_splits_of(histories)
-    write_splits(valid, quarantine, args.output)
+    convert_histories(histories, args.output)
     spark.stop()
 
 

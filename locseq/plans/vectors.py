@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 from locseq.functions.arrays import dot, has_nan
 from locseq.functions.hashing import uniform_bits
 from locseq.plans import graph as graph_plans
-from locseq.plans.prepare import (area_events, load_clean_checkins, next_area_examples,
-                                  research_dataset)
+from locseq.plans.prepare import (area_events, next_area_examples, research_dataset,
+                                  stored_clean_checkins)
 from locseq.session import work_dir
 from locseq.sources.tables import read_table
 
@@ -225,7 +225,7 @@ def init_item_embeddings_of(area_map: DataFrame, seed: int = DEFAULT_SEED, width
 def init_item_embeddings(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                          out_dir: str | None = None) -> DataFrame:
     out = out_dir or work_dir(spark, "item-embeddings")
-    _, area_map = area_events(load_clean_checkins(spark, data_dir))
+    _, area_map = area_events(stored_clean_checkins(spark, data_dir))
     init_item_embeddings_of(area_map, seed).write.mode("overwrite").parquet(f"{out}/item_embeddings")
     return spark.read.parquet(f"{out}/item_embeddings")
 
