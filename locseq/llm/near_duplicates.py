@@ -1,7 +1,7 @@
 """Near-duplicate documents: MinHash bands propose pairs, odd sketches screen them, full sets decide.
 
-A document's set holds its distinct two-word shingles, lower-cased (A-Z); fewer words form
-one shingle together. Documents are linked when 100 * |intersection| >= 80 * |union|, and
+A document's set holds its distinct shingles of a given number of words, lower-cased (A-Z);
+fewer words form one shingle together. Documents are linked when 100 * |intersection| >= 80 * |union|, and
 connected documents form a group. Empty and null texts are linked with nothing.
 
 * Documents with equal sets become one class first, so copies cost one row each.
@@ -18,6 +18,7 @@ connected documents form a group. Empty and null texts are linked with nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,19 +39,23 @@ FACTORS = _draw.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(
 SHIFTS = _draw.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
 
 
-def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct shingle hashes of all texts in a row, and where each text's begin."""
+def shingle_sets(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct hashes of the ``length``-word shingles of all texts in a row, and where each text's begin."""
     texts = Texts(column, lower=True)
     words = texts.word_hashes()
-    first, pairs = texts.windows(words, 2)
-    counts = np.maximum(texts.n_words - 1, texts.n_words == 1)
+    _, windows = texts.windows(words, length)
+    counts = np.maximum(texts.n_words - length + 1, texts.n_words > 0)
     bounds = np.concatenate([[0], np.cumsum(counts)])
     hashes = np.zeros(bounds[-1], dtype=np.uint64)
-    single = np.flatnonzero(texts.n_words == 1)
-    is_pair = np.ones(len(hashes), dtype=bool)
-    is_pair[bounds[single]] = False
-    hashes[is_pair] = pairs
-    hashes[bounds[single]] = mix(words[texts.first[single]] + np.uint64(1))
+    short = np.flatnonzero((texts.n_words > 0) & (texts.n_words < length))
+    is_window = np.ones(len(hashes), dtype=bool)
+    is_window[bounds[short]] = False
+    hashes[is_window] = windows
+    whole, sizes = words[texts.first[short]], texts.n_words[short]
+    for j in range(1, length - 1):
+        longer = sizes > j
+        whole[longer] = mix(whole[longer]) + words[texts.first[short[longer]] + j]
+    hashes[bounds[short]] = mix(whole + np.uint64(1))
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         hashes[a:b].sort()
     new = np.ones(len(hashes), dtype=bool)
@@ -66,9 +71,9 @@ def lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(longs.ravel()))
 
 
-def sketches(piece: pa.RecordBatch) -> dict:
+def sketches(piece: pa.RecordBatch, length: int) -> dict:
     """Set size, a 128-bit digest of the set, band keys and parity map of each text."""
-    hashes, bounds = shingle_sets(piece.column("text"))
+    hashes, bounds = shingle_sets(piece.column("text"), length)
     sizes = np.diff(bounds)
     full = np.flatnonzero(sizes)
     starts = bounds[:-1][full]
@@ -107,7 +112,7 @@ def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.min("text").alias("text")).select("doc_id", text_bytes()))
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """The pairs (src, dst) of documents whose full sets are linked."""
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
 
@@ -116,8 +121,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             for start in range(0, batch.num_rows, 500):
                 piece = batch.slice(start, 500)
                 hubs, at, hub = np.unique(piece.column("dst").to_numpy(), return_index=True, return_inverse=True)
-                left, a = shingle_sets(piece.column("src_text"))
-                right, b = shingle_sets(piece.column("dst_text").take(pa.array(at)))
+                left, a = shingle_sets(piece.column("src_text"), length)
+                right, b = shingle_sets(piece.column("dst_text").take(pa.array(at)), length)
                 keep = np.zeros(piece.num_rows, dtype=bool)
                 for i, h in enumerate(hub.tolist()):
                     x, y = left[a[i]:a[i + 1]], right[b[h]:b[h + 1]]
@@ -128,7 +133,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.select("src", "dst", "src_text", "dst_text").mapInArrow(run, pairs.select("src", "dst").schema)
 
 
-def links_to_large_groups(seekers: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+def links_to_large_groups(seekers: DataFrame, members: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """One link (src, dst), if there is any, of each seeker to each block of a group.
 
     ``seekers`` are rows (node, component) to compare with all ``members`` (node, component)
@@ -148,8 +153,8 @@ def links_to_large_groups(seekers: DataFrame, members: DataFrame, texts: DataFra
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []
         if left.num_rows and right.num_rows:
-            mine, a = shingle_sets(left["text"].combine_chunks())
-            theirs, b = shingle_sets(right["text"].combine_chunks())
+            mine, a = shingle_sets(left["text"].combine_chunks(), length)
+            theirs, b = shingle_sets(right["text"].combine_chunks(), length)
             known, code = np.unique(theirs, return_inverse=True)
             sizes, names = np.diff(b), right["node"].to_numpy()
             for i, node in enumerate(left["node"].to_numpy().tolist()):
@@ -167,16 +172,16 @@ def links_to_large_groups(seekers: DataFrame, members: DataFrame, texts: DataFra
             .applyInArrow(compare, "src long, dst long"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) of each row of ``docs``.
+def near_duplicates(docs: DataFrame, length: int) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept) of each row of ``docs``, by shingles of ``length`` words.
 
     ``component_id`` is the smallest id of the row's group, and ``kept`` marks the row with
     that id. Rows that share an id count as one document; a null id is grouped by its text
     and only kept if no other row of the group has an id.
     """
     folder = work_dir(docs.sparkSession, "near-duplicates")
-    rows = stored(map_texts(docs, sketches, "n_shingles long, digest array<long>, bands array<long>, sketch array<long>",
-                            ["doc_id"]), folder, "sketches")
+    rows = stored(map_texts(docs, partial(sketches, length=length),
+                            "n_shingles long, digest array<long>, bands array<long>, sketch array<long>", ["doc_id"]), folder, "sketches")
     classes = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     members = stored(rows.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").drop("digest"), folder, "members")
     heads = members.where("doc_id = first").select("doc_id").distinct()
@@ -192,7 +197,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     tested = stored(screened.select("src", "dst"), folder, "star-pairs")
     # all documents that are compared share a band with another
     texts = stored(texts_of(docs, shared.select(F.col("node").alias("doc_id")).distinct()), folder, "texts")
-    links = stored(confirmed(tested, texts), folder, "star-links")
+    links = stored(confirmed(tested, texts, length), folder, "star-links")
 
     involved = shared.select(F.col("node").alias("user_id")).distinct()
     groups = connected_components(involved, links).withColumnRenamed("user_id", "node")
@@ -213,8 +218,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .select("band", F.struct("size", "component").alias("large")).distinct())
     seekers = stored(apart.join(large, "band").where(F.struct("size", "component") < F.col("large"))
                      .select("node", F.col("large.component").alias("component")).distinct(), folder, "seekers")
-    every = (links.unionByName(stored(confirmed(more, texts), folder, "cross-links"))
-             .unionByName(stored(links_to_large_groups(seekers, groups, texts), folder, "group-links")))
+    every = (links.unionByName(stored(confirmed(more, texts, length), folder, "cross-links"))
+             .unionByName(stored(links_to_large_groups(seekers, groups, texts, length), folder, "group-links")))
 
     final = connected_components(involved, every).select(F.col("user_id").alias("first"), "component")
     return (members.join(final, "first", "left")

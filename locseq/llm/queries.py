@@ -64,8 +64,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of near-duplicate documents, and the one document of each that stays."""
-    return near_duplicates.near_duplicates(read_documents(spark, data_dir))
+    """Groups of documents with mostly the same word pairs, and the one document of each that stays."""
+    return near_duplicates.near_duplicates(read_documents(spark, data_dir), 2)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from locseq.llm import byte_bpe, mixing, near_duplicates, personal_data, toxicit
 from locseq.session import table_path
 
 TOXIC = 0.7
+SHINGLE_WORDS = 5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -20,8 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and every row without id."""
-    others = near_duplicates.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    """One document of each group that shares most five-word shingles, and every row without id."""
+    others = near_duplicates.near_duplicates(docs, SHINGLE_WORDS).where("doc_id <> component_id").select("doc_id").distinct()
     named = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
     return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
 

@@ -45,11 +45,12 @@ def collected(docs):
     return [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
 
 
-def test_near_duplicate_groups_match_all_pairs(docs):
+@pytest.mark.parametrize("length", [2, 5])
+def test_near_duplicate_groups_match_all_pairs(docs, length):
     sets = {}
     for i, text in collected(docs):
         words = text.lower().split()
-        sets[i] = set(zip(words, words[1:])) if len(words) > 1 else set(map(tuple, [words] if words else []))
+        sets[i] = {tuple(words[j:j + length]) for j in range(max(1, len(words) - length + 1))} if words else set()
     ids = [i for i in sets if i is not None]
     group = {i: i for i in ids}
     for _ in ids:
@@ -57,7 +58,7 @@ def test_near_duplicate_groups_match_all_pairs(docs):
             for b in ids:
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
-    got = near_duplicates.near_duplicates(docs).where("doc_id is not null").collect()
+    got = near_duplicates.near_duplicates(docs, length).where("doc_id is not null").collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), group[i], group[i] == i) for i in ids}
 
 
@@ -67,7 +68,7 @@ def test_leftovers_find_their_link_to_a_large_group(spark):
     rows = spark.createDataFrame([(i, t.encode()) for i, t in texts.items()], "doc_id long, text binary")
     members = spark.createDataFrame([(i, 0) for i in range(300)], "node long, component long")
     seekers = spark.createDataFrame([(900, 0), (901, 0)], "node long, component long")
-    links = near_duplicates.links_to_large_groups(seekers, members, rows).collect()
+    links = near_duplicates.links_to_large_groups(seekers, members, rows, 2).collect()
     assert {r.src for r in links} == {900} and len(links) <= 2
 
 
@@ -203,7 +204,7 @@ def test_unigram_scores_and_counts(docs):
 def test_empty_tables_give_empty_results(spark):
     none = table(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
-    assert near_duplicates.near_duplicates(none).count() == 0
+    assert near_duplicates.near_duplicates(none, 2).count() == 0
     assert passages.repeated_passages(none).count() == 0
     assert mixing.mix_sources(mixing.document_sizes(none)).count() == 0
     assert languages.predict_languages(none, languages.fit_languages(none)).count() == 0
@@ -220,3 +221,11 @@ def test_near_duplicate_stage_keeps_one_of_each_group(spark, docs):
     ids = [r.doc_id for r in kept.collect()]
     assert kept.columns == docs.columns and None in ids and len(ids) == len(set(ids))
     assert not {100, 101, 203} & set(ids) and {0, 1, 200, 201, 202, 205} <= set(ids)
+
+
+def test_near_duplicate_stage_keeps_what_only_word_pairs_link(spark):
+    words = [f"w{i}" for i in range(100)]
+    changed = [f"x{i}" if i % 20 == 10 else w for i, w in enumerate(words)]
+    pair = table(spark, [(1, " ".join(words), "aa", "s"), (2, " ".join(changed), "aa", "s"), (3, "a b c", "aa", "s"), (4, "a b d", "aa", "s")])
+    assert {r.doc_id for r in near_duplicates.near_duplicates(pair, 2).where("kept").collect()} == {1, 3, 4}
+    assert {r.doc_id for r in stages.drop_near_duplicates(spark, pair, "").collect()} == {1, 2, 3, 4}
