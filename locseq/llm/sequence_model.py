@@ -1,14 +1,14 @@
 """Hidden Markov language model over words, with exact likelihoods of whole texts.
 
-Words are lower-cased (A-Z) and every text ends with one end token. The most frequent
-words are symbols of their own; all others share one symbol and are told apart by their
-corpus counts. Baum-Welch starts from a bounded sample of texts and then runs over all
-training texts: tasks return expected counts, Spark adds them. The forward recursion,
-scaled at each token, gives the likelihood of a text.
-
-Counts of the ``KNOWN`` most frequent words go to every task; words beyond them are
-looked up by a join, so that every word has its exact count. Null and empty texts consist
-of the end token alone.
+Words are lower-cased (A-Z) and every text ends with one end token, which counts as a
+word. Every word of the training texts has its own expected count in each state, kept in a
+table. Texts are dealt into blocks of a few megabytes that name their distinct words once;
+each Baum-Welch round joins the table to the blocks' words, and tasks return the expected
+counts of their block, which Spark adds to the next table. The forward recursion, scaled
+at each token, gives the likelihood of a text.
+
+Each word has half an occurrence more than counted, spread over the states, and so has one
+unseen word that stands for all others. Null and empty texts consist of the end token alone.
 """
 
 from __future__ import annotations
@@ -18,19 +18,28 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from locseq.llm.words import Texts, chunks, map_texts, text_bytes
+from locseq.llm.words import Texts, chunks, text_bytes
 from locseq.session import stored, work_dir
 
-KNOWN = 1 << 18
-SYMBOLS = 1 << 14
 STATES = 8
 STRETCH = 64
-SAMPLE_TEXTS = 3000
-SAMPLE_ROUNDS, ROUNDS = 25, 2
+ROUNDS = 27
+BLOCK_BYTES = 8 << 20
 UNIT = 1000.0
+END = np.uint64(0)
+SUMS = [f"s{s}" for s in range(STATES)]
+SUM_COLUMNS = ", ".join(f"{name} long" for name in SUMS)
+
+
+def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of all texts in a row, each text closed by the end token, and the texts' lengths."""
+    texts = Texts(column, lower=True)
+    return np.insert(texts.word_hashes(), texts.first[1:], END), texts.n_words + 1
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -38,7 +47,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for piece in chunks(batches):
-            new, n = np.unique(Texts(piece.column("text"), lower=True).word_hashes(), return_counts=True)
+            new, n = np.unique(tokens_of(piece.column("text"))[0], return_counts=True)
             both, at = np.unique(np.concatenate([words, new]), return_inverse=True)
             words, counts = both, np.bincount(at, np.concatenate([counts, n]), minlength=len(both)).astype(np.int64)
             if len(words) > 1_000_000:
@@ -49,91 +58,41 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select(text_bytes()).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class Vocabulary:
-    """Totals over the training texts and the most frequent words, sorted by hash.
+def read_blocks(docs: DataFrame) -> DataFrame:
+    """Texts in blocks: distinct words, all tokens as places among them, and the texts' ids and lengths.
 
-    ``symbol`` numbers the words that have their own; the others are ``SYMBOLS`` and the
-    end token ``SYMBOLS + 1``. ``rest_tokens`` and ``rest_words`` count what shares a symbol.
+    A block holds either held-out texts or training texts.
     """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in chunks(batches, limit=BLOCK_BYTES):
+            column = block.column("held_out")
+            for held in column.unique():
+                rows = block.filter(pc.equal(column, held) if held.is_valid else pc.is_null(column))
+                parts = [tokens_of(piece.column("text")) for piece in chunks([rows])]
+                words, tokens = np.unique(np.concatenate([hashes for hashes, _ in parts]), return_inverse=True)
+                sizes = np.concatenate([n for _, n in parts])
+                yield pa.record_batch({
+                    "held_out": pa.array([held.as_py()], pa.bool_()), "doc_ids": pa.array([rows.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                    "sizes": one_list(sizes.astype(np.int32)), "words": one_list(words.view(np.int64)), "tokens": one_list(tokens.astype(np.int32))})
+
+    return (docs.select(F.col("doc_id").cast("long"), "held_out", text_bytes())
+            .mapInArrow(run, "held_out boolean, doc_ids array<long>, sizes array<int>, words array<long>, tokens array<int>")
+            .withColumn("block", F.monotonically_increasing_id()))
 
-    texts: int
-    tokens: int
-    distinct: int
-    words: np.ndarray
-    counts: np.ndarray
-    symbol: np.ndarray
-    rest_tokens: int
-    rest_words: int
-
-    @property
-    def unigram(self) -> float:
-        return self.tokens + 0.5 * (self.distinct + 1)
-
-    @property
-    def rest(self) -> float:
-        return self.rest_tokens + 0.5 * (self.rest_words + 1)
-
-
-def read_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
-    """Totals, and every word above the count that at most ``KNOWN`` words reach."""
-    levels = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toPandas()
-    reach = levels["words"].cumsum()
-    limit = int(levels["n"][reach <= KNOWN].min()) if (reach <= KNOWN).any() else int(levels["n"].max() + 1 if len(levels) else 1)
-    top = counts.where(F.col("n") >= limit).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    symbol = np.minimum(np.arange(len(top)), SYMBOLS)
-    words = top["word"].to_numpy(dtype=np.int64).view(np.uint64)
-    order = np.argsort(words)
-    total, distinct = int((levels["n"] * levels["words"]).sum()), int(levels["words"].sum())
-    own = min(SYMBOLS, len(top))
-    return Vocabulary(texts, total + texts, distinct + (texts > 0), words[order], top["n"].to_numpy(dtype=np.int64)[order],
-                      symbol[order], total - int(top["n"][:own].sum()), distinct - own)
-
-
-def read_texts(docs: DataFrame, vocabulary: Vocabulary, columns: list[str]) -> DataFrame:
-    """Add each text's symbols, what its frequent words give to the scores, and its other words."""
-    v = vocabulary
-
-    def compute(piece: pa.RecordBatch) -> dict:
-        texts = Texts(piece.column("text"), lower=True)
-        words = texts.word_hashes()
-        at = np.minimum(np.searchsorted(v.words, words), max(0, len(v.words) - 1))
-        found = v.words[at] == words if len(v.words) else np.zeros(len(words), dtype=bool)
-        count = np.where(found, v.counts[at], 0) if len(v.words) else np.zeros(len(words), np.int64)
-        symbol = np.where(found, v.symbol[at], SYMBOLS) if len(v.words) else np.full(len(words), SYMBOLS)
-        per_text = lambda values: np.bincount(texts.doc, values, minlength=texts.count)
-        end = np.log10((v.texts + 0.5) / v.unigram)
-        shared = found & (symbol == SYMBOLS)
-        sequence = np.insert(symbol, texts.first[1:], SYMBOLS + 1).astype(np.int32)
-        ends = np.concatenate([[0], np.cumsum(texts.n_words + 1)]).astype(np.int32)
-        other = np.flatnonzero(~found)
-        other_ends = np.searchsorted(other, texts.first).astype(np.int32)
-        return {
-            "n_tokens": texts.n_words + 1, "n_found": per_text(found).astype(np.int64) + (v.texts > 0),
-            "base_found": per_text(np.where(found, np.log10((count + 0.5) / v.unigram), 0)) + end,
-            "rest_found": per_text(np.where(shared, np.log10((count + 0.5) / v.rest), 0)),
-            "symbols": pa.ListArray.from_arrays(pa.array(ends), pa.array(sequence)),
-            "other_words": pa.ListArray.from_arrays(pa.array(other_ends), pa.array(words[other].view(np.int64)))}
-
-    return map_texts(docs, compute, "n_tokens long, n_found long, base_found double, rest_found double, "
-                                    "symbols array<int>, other_words array<long>", columns)
+
+def one_list(values: np.ndarray) -> pa.Array:
+    """A list column of one row."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
 
 
 @dataclass
 class HiddenMarkov:
-    """Start, transition and emission probabilities; emissions are symbols by states."""
+    """Start, transition and emission probabilities; emissions are words by states."""
 
     start: np.ndarray
     move: np.ndarray
     emit: np.ndarray
 
-    @staticmethod
-    def from_counts(start: np.ndarray, move: np.ndarray, emit: np.ndarray, overall: np.ndarray) -> HiddenMarkov:
-        """Smoothed rates; emissions lean on the overall shares of the symbols."""
-        emit = emit + 100 * overall[:, None]
-        return HiddenMarkov((start + 1) / (start + 1).sum(), (move + 1) / (move + 1).sum(axis=1, keepdims=True),
-                            emit / emit.sum(axis=0))
-
     def log10_likelihood(self, flat: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Forward recursion over all sequences at once, the longest first; bounds delimit them in ``flat``."""
         sizes = np.diff(bounds)
@@ -187,55 +146,83 @@ class HiddenMarkov:
         return start, move, emit
 
 
-def flat_lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Values and bounds of a list column without nulls."""
-    bounds = column.offsets.to_numpy().astype(np.int64)
-    return column.flatten().to_numpy(), bounds - bounds[0]
+def with_words(blocks: DataFrame, table: DataFrame) -> PandasCogroupedOps:
+    """For each block, the rows of ``table`` for its words, and the block itself."""
+    places = blocks.select(F.col("block").alias("home"), F.posexplode("words").alias("at", "word"))
+    return places.join(table, "word").drop("word").groupBy("home").cogroup(blocks.groupBy("block"))
 
 
-def baum_welch_round(texts: DataFrame, model: HiddenMarkov, overall: np.ndarray) -> HiddenMarkov:
-    """One round over all ``texts``. Counts travel as thousandths, so that their sum has no order."""
-    k = len(model.start)
+def values_of(found: pa.Table, names: list[str], n_words: int) -> np.ndarray:
+    """The named columns by the word's place in its block; 0 for words that the table lacks."""
+    values = np.zeros((n_words, len(names)))
+    at = found["at"].to_numpy()
+    for i, name in enumerate(names):
+        values[at, i] = found[name].to_numpy()
+    return values
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((1 + k + len(model.emit), k))
-        for batch in batches:
-            if batch.num_rows:
-                start, move, emit = model.expected_counts(*flat_lists(batch.column("symbols")))
-                total += np.concatenate([start[None], move, emit])
-        whole = np.rint(total * UNIT).astype(np.int64)
-        rows = np.flatnonzero(whole.any(axis=1))
-        yield pa.record_batch([pa.array(rows), *(pa.array(whole[rows, s]) for s in range(k))], ["row", *(f"s{s}" for s in range(k))])
-
-    sums = (texts.select("symbols").mapInArrow(run, "row long, " + ", ".join(f"s{s} long" for s in range(k)))
-            .groupBy("row").agg(*[F.sum(f"s{s}").alias(f"s{s}") for s in range(k)]).toPandas())
-    total = np.zeros((1 + k + len(model.emit), k))
-    total[sums["row"]] = sums.drop(columns="row").to_numpy() / UNIT
-    return HiddenMarkov.from_counts(total[0], total[1:1 + k], total[1 + k:], overall)
-
-
-def fit_model(texts: DataFrame, vocabulary: Vocabulary, seed: int = 3) -> HiddenMarkov:
-    """Baum-Welch: first on about 3,000 texts drawn by hash, then on all."""
-    v, rng = vocabulary, np.random.default_rng(seed)
-    overall = np.zeros(SYMBOLS + 2)
-    own = v.symbol < SYMBOLS
-    overall[v.symbol[own]] = v.counts[own]
-    overall[SYMBOLS:] = v.rest_tokens + 0.5, v.texts + 0.5
-    overall += 1e-3
-    overall /= overall.sum()
-    noisy = overall[:, None] * rng.uniform(0.5, 1.5, (len(overall), STATES))
-    model = HiddenMarkov(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.1 / STATES) + 0.9 * np.eye(STATES),
-                         noisy / noisy.sum(axis=0))
-    share = int(min(1.0, SAMPLE_TEXTS / max(1, v.texts)) * 1_000_000)
-    drawn = texts.where(F.pmod(F.xxhash64("row_id", F.lit(seed)), F.lit(1_000_000)) < share)
-    sample = drawn.select("row_id", "symbols").toPandas().sort_values("row_id")["symbols"]
-    if len(sample):
-        flat, bounds = np.concatenate(list(sample)), np.concatenate([[0], np.cumsum([len(s) for s in sample])])
-        for _ in range(SAMPLE_ROUNDS):
-            model = HiddenMarkov.from_counts(*model.expected_counts(flat, bounds), overall)
-    for _ in range(ROUNDS if v.texts else 0):
-        model = baum_welch_round(texts, model, overall)
-    return model
+
+def flat(block: pa.Table, name: str) -> np.ndarray:
+    return block[name].combine_chunks().flatten().to_numpy()
+
+
+@dataclass
+class Rates:
+    """What all words share: start and transition probabilities, tokens by state, number of distinct words."""
+
+    start: np.ndarray
+    move: np.ndarray
+    tokens: np.ndarray
+    distinct: int
+
+    def model(self, counts: np.ndarray) -> HiddenMarkov:
+        """The model of the words with these expected counts (in thousandths)."""
+        extra = 0.5 / STATES
+        return HiddenMarkov(self.start, self.move, (counts / UNIT + extra) / (self.tokens + extra * (self.distinct + 1)))
+
+
+def first_counts(counts: DataFrame) -> DataFrame:
+    """(word, s0, ...): each word's occurrences, dealt to the states in shares drawn by its hash."""
+    draws = [-F.log((F.pmod(F.xxhash64("word", F.lit(s)), F.lit(1_000_000)) + 0.5) / 1_000_000) for s in range(STATES)]
+    drawn = counts.select("word", "n", *[draw.alias(name) for draw, name in zip(draws, SUMS)])
+    total = sum((F.col(name) for name in SUMS), F.lit(0.0))
+    return drawn.select("word", *[F.round(UNIT * F.col("n") * F.col(name) / total).cast("long").alias(name) for name in SUMS])
+
+
+def baum_welch_round(blocks: DataFrame, words: DataFrame, rates: Rates) -> DataFrame:
+    """Expected counts (part, word, s0, ...) over all ``blocks``: of words in part 0, of starts and moves in part 1.
+
+    Counts travel as thousandths, so that their sum has no order.
+    """
+    def run(found: pa.Table, block: pa.Table) -> pa.Table:
+        names = flat(block, "words")
+        model = rates.model(values_of(found, SUMS, len(names)))
+        start, move, emit = model.expected_counts(flat(block, "tokens"), np.concatenate([[0], np.cumsum(flat(block, "sizes"))]))
+        sums = np.rint(np.concatenate([emit, start[None], move]) * UNIT).astype(np.int64)
+        others = len(sums) - len(names)
+        return pa.table({"part": np.repeat(np.array([0, 1], np.int32), [len(names), others]), "word": np.concatenate([names, np.arange(others)]),
+                         **{name: sums[:, s] for s, name in enumerate(SUMS)}})
+
+    return (with_words(blocks, words).applyInArrow(run, f"part int, word long, {SUM_COLUMNS}")
+            .groupBy("part", "word").agg(*[F.sum(name).alias(name) for name in SUMS]))
+
+
+def state_totals(words: DataFrame) -> np.ndarray:
+    return np.array(words.agg(*[F.sum(name) for name in SUMS]).first(), dtype=np.float64) / UNIT
+
+
+def fit_model(blocks: DataFrame, counts: DataFrame, distinct: int, folder: str) -> tuple[DataFrame, Rates]:
+    """Baum-Welch over all ``blocks``: the expected counts of every word, and the shared rates."""
+    words = stored(first_counts(counts), folder, "first-counts")
+    if not distinct:
+        return words, Rates(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 1 / STATES), np.zeros(STATES), 0)
+    rates = Rates(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.1 / STATES) + 0.9 * np.eye(STATES), state_totals(words), distinct)
+    for number in range(ROUNDS):
+        # the table before the last is written over
+        sums = stored(baum_welch_round(blocks, words, rates), folder, f"counts-{number % 2}", replace=True)
+        words = sums.where("part = 0").drop("part")
+        shared = sums.where("part = 1").orderBy("word").select(*SUMS).toPandas().to_numpy() / UNIT + 1
+        rates = Rates(shared[0] / shared[0].sum(), shared[1:] / shared[1:].sum(axis=1, keepdims=True), state_totals(words), distinct)
+    return words, rates
 
 
 def score_texts(docs: DataFrame, held_out) -> DataFrame:
@@ -246,28 +233,22 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     """
     folder = work_dir(docs.sparkSession, "sequence-model")
     docs = docs.select("doc_id", "text").withColumn("held_out", held_out)
-    training = docs.where("not held_out")
-    counts = stored(count_words(training), folder, "words")
-    vocabulary = read_vocabulary(counts, training.count())
-    texts = stored(read_texts(docs.select("doc_id", "held_out", "text"), vocabulary, ["doc_id", "held_out"])
-                   .withColumn("row_id", F.monotonically_increasing_id()), folder, "texts")
-    model = fit_model(texts.where("not held_out"), vocabulary)
-
-    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                score = model.log10_likelihood(*flat_lists(batch.column("symbols")))
-                yield pa.record_batch({"row_id": batch.column("row_id"), "sequence": score})
-
-    n = F.coalesce("n", F.lit(0))
-    others = (texts.select("row_id", F.explode("other_words").alias("word")).join(counts, "word", "left")
-              .groupBy("row_id").agg(F.count("n").alias("n_other"), F.sum(F.log10((n + 0.5) / vocabulary.unigram)).alias("base_other"),
-                                     F.sum(F.log10((n + 0.5) / vocabulary.rest)).alias("rest_other")))
-    zero = lambda name: F.coalesce(name, F.lit(0))
-    return (texts.drop("symbols", "other_words")
-            .join(texts.select("row_id", "symbols").mapInArrow(forward, "row_id long, sequence double"), "row_id")
-            .join(others, "row_id", "left")
-            .select("doc_id", "held_out", "n_tokens", (F.col("n_found") + zero("n_other")).alias("n_known"),
-                    F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-                    (F.col("base_found") + zero("base_other")).alias("base_score"),
-                    (F.col("sequence") + F.col("rest_found") + zero("rest_other")).alias("score")))
+    counts = stored(count_words(docs.where("not held_out")), folder, "words")
+    distinct, train_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    blocks = stored(read_blocks(docs), folder, "blocks")
+    words, rates = fit_model(blocks.where("not held_out"), counts, distinct, folder)
+
+    def run(found: pa.Table, block: pa.Table) -> pa.Table:
+        values = values_of(found, ["n", *SUMS], len(flat(block, "words")))
+        tokens, sizes = flat(block, "tokens"), flat(block, "sizes").astype(np.int64)
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        n = values[tokens, 0]
+        base = np.log10((n + 0.5) / (train_tokens + 0.5 * (distinct + 1)))
+        return pa.table({
+            "doc_id": block["doc_ids"].combine_chunks().flatten(), "held_out": pa.array(block["held_out"].to_pylist() * len(sizes), pa.bool_()),
+            "n_tokens": sizes, "n_known": np.add.reduceat((n > 0).astype(np.int64), bounds[:-1]),
+            "train_tokens": np.full(len(sizes), train_tokens, dtype=np.int64), "base_score": np.add.reduceat(base, bounds[:-1]),
+            "score": rates.model(values[:, 1:]).log10_likelihood(tokens, bounds)})
+
+    return with_words(blocks, counts.join(words, "word")).applyInArrow(
+        run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -195,6 +195,20 @@ def test_forward_recursion_sums_over_all_paths():
     assert (start.sum(), move.sum(), emit.sum()) == pytest.approx((3, 5, 8))
 
 
+def test_every_word_has_its_own_counts_by_state(spark):
+    rows = [(a, " ".join(f"w{i}" for i in range(a, a + 400)), "aa", "s") for a in range(0, 20000, 200)]
+    training = table(spark, rows).withColumn("held_out", F.lit(False))
+    counts = sequence_model.count_words(training)
+    blocks = spark.createDataFrame(sequence_model.read_blocks(training).collect(), sequence_model.read_blocks(training).schema)
+    k = sequence_model.STATES
+    rates = sequence_model.Rates(np.full(k, 1 / k), np.full((k, k), 1 / k), np.full(k, 40100 / k), counts.count())
+    found = sequence_model.baum_welch_round(blocks, sequence_model.first_counts(counts), rates).where("part = 0")
+    total = {r.word: sum(r[name] for name in sequence_model.SUMS) / 1000 for r in found.collect()}
+    expected = {r.word: r.n for r in counts.collect()}
+    assert len(expected) == 20201 and total.keys() == expected.keys()
+    assert all(abs(total[w] - n) < 0.1 for w, n in expected.items())
+
+
 def test_unigram_scores_and_counts(docs):
     got = {r.doc_id: r for r in sequence_model.score_texts(docs, F.col("doc_id") % 5 == 1).where("doc_id < 200").collect()}
     assert all(r.n_known <= r.n_tokens and r.score < 0 for r in got.values())
