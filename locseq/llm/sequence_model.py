@@ -27,7 +27,7 @@ from locseq.llm.words import Texts, chunks, text_bytes
 from locseq.session import stored, work_dir
 
 STATES = 8
-STRETCH = 64
+PASS_TOKENS = 1 << 19
 ROUNDS = 27
 BLOCK_BYTES = 8 << 20
 UNIT = 1000.0
@@ -110,40 +110,41 @@ class HiddenMarkov:
         out[order] = total
         return out
 
-    def expected_counts(self, flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, moves and emissions. Texts are read in stretches of 64 tokens."""
+    def expected_counts(self, flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """Expected starts, moves and emissions over whole sequences, and their log10 likelihood."""
         k = len(self.start)
-        start, move, emit = np.zeros(k), np.zeros((k, k)), np.zeros_like(self.emit)
-        cuts = np.concatenate([np.arange(a, b, STRETCH) for a, b in zip(bounds[:-1], bounds[1:])] or [np.zeros(0, np.int64)])
-        sizes = np.diff(np.append(cuts, bounds[-1]))
-        first = np.isin(cuts, bounds[:-1])
+        start, move, emit, total = np.zeros(k), np.zeros((k, k)), np.zeros_like(self.emit), 0.0
+        sizes = np.diff(bounds)
         order = np.argsort(-sizes, kind="stable")
-        mean = np.linalg.matrix_power(self.move, 64)[0]
-        for block in np.array_split(order, max(1, len(order) // 4096)):
-            n_at = [int((sizes[block] > t).sum()) for t in range(int(sizes[block].max(initial=0)))]
-            forward, seen, scales = [], [], []
-            state = np.where(first[block][:, None], self.start, mean)
-            for t, n in enumerate(n_at):
-                symbols = flat[cuts[block[:n]] + t]
-                seen.append(self.emit[symbols])
-                state = (state[:n] @ self.move if t else state[:n]) * seen[-1]
-                scales.append(state.sum(axis=1, keepdims=True))
-                state = state / scales[-1]
-                forward.append(state)
-            after = np.ones((n_at[-1] if n_at else 0, k))
-            chances = [None] * len(n_at)
-            for t in range(len(n_at) - 1, -1, -1):
-                chances[t] = forward[t] * after
-                if t:
-                    ahead = seen[t] * after / scales[t]
-                    move += self.move * (forward[t - 1][:len(ahead)].T @ ahead)
-                    after = np.concatenate([ahead @ self.move.T, np.ones((n_at[t - 1] - len(ahead), k))])
-            if n_at:
-                start += chances[0][first[block]].sum(axis=0)
-                symbols = np.concatenate([flat[cuts[block[:n]] + t] for t, n in enumerate(n_at)])
-                for s, column in enumerate(np.concatenate(chances).T):
-                    emit[:, s] += np.bincount(symbols, column, minlength=len(emit))
-        return start, move, emit
+        order = order[:np.count_nonzero(sizes)]
+        for part in np.split(order, np.flatnonzero(np.diff(np.cumsum(sizes[order]) // PASS_TOKENS)) + 1) if len(order) else []:
+            # tokens in the order of their place in the sequence; those at place t are edges[t] to edges[t + 1]
+            place = np.concatenate([np.arange(n) for n in sizes[part]])
+            by_place = np.argsort(place, kind="stable")
+            symbols = flat[(np.repeat(bounds[:-1][part], sizes[part]) + place)[by_place]]
+            edges = np.concatenate([[0], np.cumsum(np.bincount(place))]).tolist()
+            seen = self.emit[symbols]
+            forward, scales = np.empty_like(seen), np.empty((len(seen), 1))
+            state = np.broadcast_to(self.start, (len(part), k))
+            for t, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+                state = (state[:b - a] @ self.move if t else state) * seen[a:b]
+                scales[a:b] = state.sum(axis=1, keepdims=True)
+                state = np.divide(state, scales[a:b], out=forward[a:b])
+            total += float(np.log10(scales).sum())
+            seen /= scales
+            after, back = np.ones((len(part), k)), self.move.T.copy()
+            for t in range(len(edges) - 2, 0, -1):
+                a, b = edges[t], edges[t + 1]
+                ahead = seen[a:b] * after[:b - a]
+                before = edges[t - 1]
+                move += self.move * (forward[before:before + b - a].T @ ahead)
+                forward[a:b] *= after[:b - a]
+                after[:b - a] = ahead @ back
+            forward[:edges[1]] *= after
+            start += forward[:edges[1]].sum(axis=0)
+            for s in range(k):
+                emit[:, s] += np.bincount(symbols, forward[:, s], minlength=len(emit))
+        return start, move, emit, total
 
 
 def with_words(blocks: DataFrame, table: DataFrame) -> PandasCogroupedOps:
@@ -196,7 +197,7 @@ def baum_welch_round(blocks: DataFrame, words: DataFrame, rates: Rates) -> DataF
     def run(found: pa.Table, block: pa.Table) -> pa.Table:
         names = flat(block, "words")
         model = rates.model(values_of(found, SUMS, len(names)))
-        start, move, emit = model.expected_counts(flat(block, "tokens"), np.concatenate([[0], np.cumsum(flat(block, "sizes"))]))
+        start, move, emit, _ = model.expected_counts(flat(block, "tokens"), np.concatenate([[0], np.cumsum(flat(block, "sizes"))]))
         sums = np.rint(np.concatenate([emit, start[None], move]) * UNIT).astype(np.int64)
         others = len(sums) - len(names)
         return pa.table({"part": np.repeat(np.array([0, 1], np.int32), [len(names), others]), "word": np.concatenate([names, np.arange(others)]),

@@ -191,8 +191,15 @@ def test_forward_recursion_sums_over_all_paths():
         expected.append(math.log10(total))
     flat, bounds = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
     assert model.log10_likelihood(flat, bounds) == pytest.approx(expected)
-    start, move, emit = model.expected_counts(flat, bounds)
-    assert (start.sum(), move.sum(), emit.sum()) == pytest.approx((3, 5, 8))
+    start, move, emit, likelihood = model.expected_counts(flat, bounds)
+    assert (start.sum(), move.sum(), emit.sum(), likelihood) == pytest.approx((3, 5, 8, sum(expected)))
+
+
+def test_every_move_of_a_long_text_counts():
+    model = sequence_model.HiddenMarkov(np.array([0.1, 0.9]), np.array([[0.99, 0.01], [0.02, 0.98]]), np.array([[0.7, 0.4], [0.3, 0.6]]))
+    start, move, emit, likelihood = model.expected_counts(np.arange(200) // 3 % 2, np.array([0, 200]))
+    assert (start.sum(), move.sum(), emit.sum()) == pytest.approx((1, 199, 200))
+    assert likelihood == pytest.approx(model.log10_likelihood(np.arange(200) // 3 % 2, np.array([0, 200])).sum())
 
 
 def test_every_word_has_its_own_counts_by_state(spark):
