@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ from locseq.session import stored, work_dir
 
 STATES = 8
 PASS_TOKENS = 1 << 19
-ROUNDS = 27
+#: Rounds end when one raises the mean log10 likelihood of a token by less.
+TOLERANCE = 0.001
 BLOCK_BYTES = 8 << 20
 UNIT = 1000.0
 END = np.uint64(0)
@@ -192,13 +194,15 @@ def first_counts(counts: DataFrame) -> DataFrame:
 def baum_welch_round(blocks: DataFrame, words: DataFrame, rates: Rates) -> DataFrame:
     """Expected counts (part, word, s0, ...) over all ``blocks``: of words in part 0, of starts and moves in part 1.
 
+    The last row of part 1 has the log10 likelihood under the model of ``words`` and ``rates``.
+
     Counts travel as thousandths, so that their sum has no order.
     """
     def run(found: pa.Table, block: pa.Table) -> pa.Table:
         names = flat(block, "words")
         model = rates.model(values_of(found, SUMS, len(names)))
-        start, move, emit, _ = model.expected_counts(flat(block, "tokens"), np.concatenate([[0], np.cumsum(flat(block, "sizes"))]))
-        sums = np.rint(np.concatenate([emit, start[None], move]) * UNIT).astype(np.int64)
+        start, move, emit, likelihood = model.expected_counts(flat(block, "tokens"), np.concatenate([[0], np.cumsum(flat(block, "sizes"))]))
+        sums = np.rint(np.concatenate([emit, start[None], move, np.full((1, STATES), likelihood)]) * UNIT).astype(np.int64)
         others = len(sums) - len(names)
         return pa.table({"part": np.repeat(np.array([0, 1], np.int32), [len(names), others]), "word": np.concatenate([names, np.arange(others)]),
                          **{name: sums[:, s] for s, name in enumerate(SUMS)}})
@@ -212,18 +216,25 @@ def state_totals(words: DataFrame) -> np.ndarray:
 
 
 def fit_model(blocks: DataFrame, counts: DataFrame, distinct: int, folder: str) -> tuple[DataFrame, Rates]:
-    """Baum-Welch over all ``blocks``: the expected counts of every word, and the shared rates."""
+    """Baum-Welch over all ``blocks``: the expected counts of every word, and the shared rates.
+
+    Rounds go on until the likelihood of the texts hardly grows (``TOLERANCE``).
+    """
     words = stored(first_counts(counts), folder, "first-counts")
     if not distinct:
         return words, Rates(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 1 / STATES), np.zeros(STATES), 0)
     rates = Rates(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.1 / STATES) + 0.9 * np.eye(STATES), state_totals(words), distinct)
-    for number in range(ROUNDS):
+    last = -np.inf
+    for number in count():
         # the table before the last is written over
         sums = stored(baum_welch_round(blocks, words, rates), folder, f"counts-{number % 2}", replace=True)
         words = sums.where("part = 0").drop("part")
-        shared = sums.where("part = 1").orderBy("word").select(*SUMS).toPandas().to_numpy() / UNIT + 1
+        shared = sums.where("part = 1").orderBy("word").select(*SUMS).toPandas().to_numpy() / UNIT
+        likelihood, shared = shared[-1, 0], shared[:-1] + 1
         rates = Rates(shared[0] / shared[0].sum(), shared[1:] / shared[1:].sum(axis=1, keepdims=True), state_totals(words), distinct)
-    return words, rates
+        if likelihood - last < TOLERANCE * rates.tokens.sum():
+            return words, rates
+        last = likelihood
 
 
 def score_texts(docs: DataFrame, held_out) -> DataFrame:

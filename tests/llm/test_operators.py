@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from locseq.llm import (byte_bpe, languages, mixing, near_duplicates, passages, personal_data, quality, sequence_model,
                         stages, top_k, toxicity)
 from locseq.llm.words import in_fold
+from locseq.session import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, size int, taken string"
 
@@ -202,11 +203,11 @@ def test_every_move_of_a_long_text_counts():
     assert likelihood == pytest.approx(model.log10_likelihood(np.arange(200) // 3 % 2, np.array([0, 200])).sum())
 
 
-def test_every_word_has_its_own_counts_by_state(spark):
+def test_every_word_has_its_own_counts_by_state(spark, tmp_path):
     rows = [(a, " ".join(f"w{i}" for i in range(a, a + 400)), "aa", "s") for a in range(0, 20000, 200)]
     training = table(spark, rows).withColumn("held_out", F.lit(False))
     counts = sequence_model.count_words(training)
-    blocks = spark.createDataFrame(sequence_model.read_blocks(training).collect(), sequence_model.read_blocks(training).schema)
+    blocks = stored(sequence_model.read_blocks(training), str(tmp_path), "blocks")
     k = sequence_model.STATES
     rates = sequence_model.Rates(np.full(k, 1 / k), np.full((k, k), 1 / k), np.full(k, 40100 / k), counts.count())
     found = sequence_model.baum_welch_round(blocks, sequence_model.first_counts(counts), rates).where("part = 0")
@@ -216,6 +217,20 @@ def test_every_word_has_its_own_counts_by_state(spark):
     assert all(abs(total[w] - n) < 0.1 for w, n in expected.items())
 
 
+def test_fitting_goes_on_until_the_likelihood_settles(spark, tmp_path):
+    rng = random.Random(5)
+    rows = [(i, sentence(rng, 30, [f"{'ab'[i % 2]}{j}" for j in range(9)]), "aa", "s") for i in range(3200)]
+    training = table(spark, rows).withColumn("held_out", F.lit(False))
+    counts = stored(sequence_model.count_words(training), str(tmp_path), "words")
+    blocks = stored(sequence_model.read_blocks(training), str(tmp_path), "blocks")
+    words, rates = sequence_model.fit_model(blocks, counts, counts.count(), str(tmp_path))
+    shared = lambda sums: sums.where("part = 1").orderBy("word").select(*sequence_model.SUMS).toPandas().to_numpy() / 1000
+    likelihood = shared(sequence_model.baum_welch_round(blocks, words, rates))[-1, 0]
+    # texts of one kind only use nine words, which a fitted model knows after the first
+    assert likelihood / (31 * len(rows)) > -1.0
+    assert rates.tokens.sum() == pytest.approx(31 * len(rows), rel=1e-3)
+
+
 def test_unigram_scores_and_counts(docs):
     got = {r.doc_id: r for r in sequence_model.score_texts(docs, F.col("doc_id") % 5 == 1).where("doc_id < 200").collect()}
     assert all(r.n_known <= r.n_tokens and r.score < 0 for r in got.values())
