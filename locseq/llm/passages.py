@@ -1,10 +1,10 @@
-"""Passages repeated over documents: find them by seeds, extend them, and remove the later ones.
+"""Passages repeated over documents: select windows by seeds, compare them, and remove the later ones.
 
 A repeated passage is a run of 13 or more words that also stands in a document with a
 smaller id. Every window of 13 words has an anchor, the smallest hash of its five-word
-runs, so two equal windows share their anchor. Documents are joined on the anchors of all
-windows; around anchors that more than one document holds, the match is extended to the
-13-word windows, and neighbouring repeated windows make one maximal passage.
+runs, so two equal windows share their anchor. Only windows whose anchor more than one
+document holds are compared, by their full hashes, and overlapping repeated windows make
+one maximal passage. No pairs of documents are formed.
 
 Only one document of each group of exact copies takes part; the others are removed whole.
 Texts under 13 words, empty and null texts and rows without id keep all their words.
