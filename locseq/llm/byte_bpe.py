@@ -95,16 +95,22 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, rank_file: bytes, columns: list[str] | None = None) -> DataFrame:
-    """Add ``token_ids`` and ``token_starts``, the character offset of each token."""
+def encode_texts(docs: DataFrame, rank_file: bytes, columns: list[str] | None = None, decode: bool = False) -> DataFrame:
+    """Add ``token_ids`` and ``token_starts``, the character offset of each token.
+
+    ``decode`` also adds ``decoded``, the text that the ids give.
+    """
     def compute(piece: pa.RecordBatch) -> dict:
         tokenizer, texts = tokenizer_of(rank_file), piece.column("text").to_pylist()
         ids = tokenizer.encode(texts)
-        return {"token_ids": pa.array([i.astype(np.int32) for i in ids], pa.list_(pa.int32())),
-                "token_starts": pa.array([tokenizer.starts(t, i).astype(np.int32) for t, i in zip(texts, ids)],
-                                         pa.list_(pa.int32()))}
-
-    return map_texts(docs, compute, "token_ids array<int>, token_starts array<int>", columns)
+        found = {"token_ids": pa.array([i.astype(np.int32) for i in ids], pa.list_(pa.int32())),
+                 "token_starts": pa.array([tokenizer.starts(t, i).astype(np.int32) for t, i in zip(texts, ids)],
+                                          pa.list_(pa.int32()))}
+        if decode:
+            found["decoded"] = pa.array([tokenizer.decode(i).decode("utf-8", "replace") for i in ids], pa.string())
+        return found
+
+    return map_texts(docs, compute, "token_ids array<int>, token_starts array<int>" + ", decoded string" * decode, columns)
 
 
 def decode_ids(rows: DataFrame, rank_file: bytes, ids: str = "token_ids") -> DataFrame:

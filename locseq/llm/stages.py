@@ -42,6 +42,6 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document and the character offset of each token."""
+    """Token ids of every document, the character offset of each token, and the text that the ids decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return byte_bpe.encode_texts(docs, byte_bpe.read_ranks(path), ["doc_id", "source"])
+    return byte_bpe.encode_texts(docs, byte_bpe.read_ranks(path), ["doc_id", "source"], decode=True)

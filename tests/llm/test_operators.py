@@ -138,6 +138,11 @@ def test_token_ids_round_trip(docs, spark):
             assert len(r.token_starts) == len(r.token_ids)
 
 
+def test_encoding_stage_returns_the_text_of_its_ids(spark, docs):
+    encoded = stages.encode(spark, docs, "")
+    assert sorted((str(r.doc_id), r.decoded) for r in encoded.collect()) == sorted((str(r.doc_id), r.text or "") for r in docs.collect())
+
+
 def test_mixture_meets_targets(docs):
     mixed = mixing.mix_sources(mixing.document_sizes(docs)).collect()
     assert sorted(map(str, mixed)) == sorted(map(str, mixing.mix_sources(mixing.document_sizes(docs)).collect()))
