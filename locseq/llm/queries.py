@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locseq.llm import byte_bpe, languages, mixing, near_duplicates, passages, personal_data, quality, sequence_model, top_k, toxicity
+from locseq.llm import (byte_bpe, fill_in_middle, languages, mixing, near_duplicates, passages, personal_data, quality,
+                        secrets, sequence_model, top_k, toxicity)
 from locseq.llm.words import in_fold
 from locseq.session import table_path
 
@@ -82,3 +83,19 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all others."""
     vectors = top_k.integer_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
     return top_k.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts by kind, a digest of the pattern spans, and all spans."""
+    found = secrets.find_secrets(read_documents(spark, data_dir), ["doc_id"])
+    known = secrets.written(F.col("pattern_spans")).alias("known")
+    rows = found.select("doc_id", "pattern_spans", known, secrets.written(F.col("spans")).alias("spans"))
+    counts = [F.size(F.filter("pattern_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(secrets.KINDS[:3])]
+    return rows.select("doc_id", *counts, F.sha2("known", 256).alias("base_sha256"), "spans")
+
+
+def middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of its output and of the text restored from it."""
+    framed = fill_in_middle.frame_texts(read_documents(spark, data_dir), ["doc_id"])
+    return fill_in_middle.rearrange(framed, outputs=False)
