@@ -193,7 +193,7 @@ def negative_edges(edges: DataFrame, vertices: DataFrame, seed: int) -> DataFram
 def random_permutation_rank(df: DataFrame, key: str, seed: int, tag: str, out_col: str) -> DataFrame:
     """0-based rank in a uniformly random order (hash, then key) of a uniquely keyed table."""
     h = hash_u32(seed, tag, F.col(key))
-    return global_index(df.withColumn("_h", h), ["_h", key], out_col, lead=F.col("_h")).drop("_h")
+    return global_index(df.withColumn("_h", h), ["_h", key], out_col).drop("_h")
 
 
 def walked_vertices(edges: DataFrame, vertices: DataFrame, share: float, length: int, seed: int) -> DataFrame:
@@ -204,9 +204,7 @@ def walked_vertices(edges: DataFrame, vertices: DataFrame, share: float, length:
     up one row per walk however many friends a vertex has.
     """
     both = both_directions(edges.select("src", "dst"))
-    span = both.agg(F.max("dst")).first()[0] or 0
-    lead = F.col("src").cast("double") + F.col("dst").cast("double") / F.lit(float(span + 1))
-    numbered = cut_lineage(global_index(both, ["src", "dst"], "_n", lead=lead))
+    numbered = cut_lineage(global_index(both, ["src", "dst"], "_n"))
     starts = cut_lineage(numbered.groupBy(F.col("src").alias("user_id")).agg(
         F.min("_n").alias("_first"), F.count(F.lit(1)).alias("_degree")))
     at = cut_lineage(vertices.where(uniform(seed, "walk_start", F.col("user_id")) < F.lit(share))

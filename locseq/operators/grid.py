@@ -9,18 +9,15 @@ from the order statistics ``v[i(n-1) div q]`` with no floating-point interpolati
 a value equal to an edge falls in the lower bin.
 
 The order statistics come from value counts (one partial-aggregated shuffle) and
-bucketed running sums, so no task sorts all raw values.
+running sums over sorted ranges of them, so no task sorts all raw values.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from locseq.operators.ids import bounds_aggregate, weighted_starts
-from locseq.session import shuffle_partitions
+from locseq.operators.ids import weighted_starts
 
 
 def quantile_edge_ranks(n: int, q: int) -> list[int]:
@@ -30,34 +27,25 @@ def quantile_edge_ranks(n: int, q: int) -> list[int]:
 def exact_bin_edges_multi(df: DataFrame, cols: list[str], q: int) -> list[list[float]]:
     """Lower order statistics of the ``q - 1`` interior quantiles of each column.
 
-    All columns are handled in one pass: a long (axis, v) table of value counts is
-    kept while three small jobs read it (totals and bucket bounds, bucket offsets,
-    and the values at the wanted ranks).
+    All columns are handled in one pass over a long (axis, v) table of value counts, from
+    which only the values at the wanted ranks reach the driver.
     """
     pairs = F.array(*[F.struct(F.lit(i).alias("axis"), F.col(c).cast("double").alias("v"))
                       for i, c in enumerate(cols)])
     values = df.select(F.explode(pairs).alias("p")).select("p.axis", "p.v")
-    counts = values.groupBy("axis", "v").agg(F.count(F.lit(1)).alias("_n")).persist()
-    try:
-        # Monotone in (axis, v): twice the axis plus the value squashed into (0, 1).
-        lead = F.col("axis") * 2.0 + F.atan(F.col("v")) / F.lit(math.pi) + 0.5
-        nb = shuffle_partitions(df.sparkSession)
-        row = counts.agg(bounds_aggregate(lead, nb).alias("b"),
-                         F.sum(F.when(F.col("axis") == 0, F.col("_n"))).alias("n")).first()
-        n = int(row["n"] or 0)
-        ranks = quantile_edge_ranks(n, q)
-        if not ranks:
-            return [[] for _ in cols]
-        starts, _ = weighted_starts(counts, lead, ["axis", "v"], "_n", "_start", bounds=row["b"])
-        # Every axis holds n values, so an axis's own ranks start at axis * n.
-        local = F.col("_start") - F.col("axis").cast("long") * F.lit(n)
-        wanted = F.array(*[F.lit(r).cast("long") for r in sorted(set(ranks))])
-        hits = (starts.withColumn("_ls", local)
-                .withColumn("_r", F.explode(F.filter(
-                    wanted, lambda r: (r >= F.col("_ls")) & (r < F.col("_ls") + F.col("_n")))))
-                .select("axis", "_r", "v").collect())
-    finally:
-        counts.unpersist()
+    counts = values.groupBy("axis", "v").agg(F.count(F.lit(1)).alias("_n"))
+    starts = weighted_starts(counts, ["axis", "v"], "_n", "_start")
+    n = int(starts.where("axis = 0").agg(F.sum("_n")).first()[0] or 0)
+    ranks = quantile_edge_ranks(n, q)
+    if not ranks:
+        return [[] for _ in cols]
+    # Every axis holds n values, so an axis's own ranks start at axis * n.
+    local = F.col("_start") - F.col("axis").cast("long") * F.lit(n)
+    wanted = F.array(*[F.lit(r).cast("long") for r in sorted(set(ranks))])
+    hits = (starts.withColumn("_ls", local)
+            .withColumn("_r", F.explode(F.filter(
+                wanted, lambda r: (r >= F.col("_ls")) & (r < F.col("_ls") + F.col("_n")))))
+            .select("axis", "_r", "v").collect())
     found = {(int(h["axis"]), int(h["_r"])): h["v"] for h in hits}
     return [[found[(i, r)] for r in ranks] for i in range(len(cols))]
 

@@ -1,92 +1,52 @@
 """Dense, gap-free numbering of rows in a total order without a single-partition window.
 
-A global ``row_number()`` with no partition runs in one task. Instead rows are put in
-range buckets by a monotone numeric lead key (bucket bounds from ``percentile_approx``),
-counted per bucket, and numbered within their bucket; the running bucket offsets are a
-list of at most ``n_buckets`` numbers and are added back as a literal array. Each
-bucket's rows are numbered by one task, so the work spreads over ``n_buckets`` tasks.
+A global ``row_number()`` with no partition runs in one task. Here Spark's sampling sort
+deals the rows over ranges of the whole sort key, so ties on its first part do no harm;
+each range is sorted and numbered by one task, and a table with one row per range says how
+many rows come before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from locseq.session import shuffle_partitions
+from locseq.session import cut_lineage, shuffle_partitions
 
-_BUCKET = "_range_bucket"
+_RANGE = "_range"
+_PLACE = "_place"
 
 
-def bound_fractions(n_buckets: int) -> list[float]:
-    return [i / n_buckets for i in range(1, n_buckets)]
+def _sorted_ranges(df: DataFrame, order_cols: list) -> DataFrame:
+    """The rows in sorted ranges, materialised, with their range and their place in it."""
+    parts = shuffle_partitions(df.sparkSession)
+    ranges = cut_lineage(df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols))
+    place = F.monotonically_increasing_id()
+    return ranges.withColumn(_RANGE, F.shiftright(place, 33)).withColumn(_PLACE, place.bitwiseAND(F.lit((1 << 33) - 1)))
 
 
-def bounds_aggregate(lead: Column, n_buckets: int) -> Column:
-    """Aggregate expression giving the interior bucket bounds of ``lead``."""
-    return F.percentile_approx(lead, bound_fractions(max(n_buckets, 2)), 10000)
+def _with_starts(ranges: DataFrame, weight: str | None, start: str) -> DataFrame:
+    """Add the number or weight of the rows in all earlier ranges."""
+    size = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    before = F.sum("_size").over(Window.orderBy(_RANGE)) - F.col("_size")
+    sizes = ranges.groupBy(_RANGE).agg(size.alias("_size")).select(_RANGE, before.cast("long").alias(start))
+    return ranges.join(F.broadcast(sizes), _RANGE)
 
 
-def add_bucket(df: DataFrame, lead: Column, bounds: list | None) -> tuple[DataFrame, int]:
-    """Add the bucket column: the number of bounds strictly below ``lead``."""
-    bounds = sorted({x for x in (bounds or []) if x is not None})
-    if bounds:
-        bucket = F.size(F.filter(F.array(*[F.lit(x) for x in bounds]), lambda bound: bound < lead))
-    else:
-        bucket = F.lit(0)
-    return df.withColumn(_BUCKET, bucket.cast("int")), len(bounds) + 1
-
-
-def range_buckets(df: DataFrame, lead: Column, n_buckets: int | None = None) -> tuple[DataFrame, int]:
-    """Add a bucket column that is non-decreasing in ``lead``; returns (df, bucket count)."""
-    nb = n_buckets or shuffle_partitions(df.sparkSession)
-    bounds = df.agg(bounds_aggregate(lead, nb).alias("b")).first()["b"] if nb > 1 else []
-    return add_bucket(df, lead, bounds)
+def global_index(df: DataFrame, order_cols: list, out_col: str) -> DataFrame:
+    """Add ``out_col`` = 0-based position of each row in a global sort by ``order_cols``.
 
+    ``order_cols`` must identify rows uniquely for the positions to be deterministic.
+    """
+    placed = _with_starts(_sorted_ranges(df, order_cols), None, "_start")
+    return placed.select(*df.columns, (F.col("_start") + F.col(_PLACE)).alias(out_col))
 
-def _offsets(bucketed: DataFrame, n_buckets: int, weight: Column | None) -> tuple[Column, int]:
-    agg = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    totals = {r[0]: (r[1] or 0) for r in bucketed.groupBy(_BUCKET).agg(agg).collect()}
-    offsets, acc = [], 0
-    for i in range(n_buckets):
-        offsets.append(acc)
-        acc += int(totals.get(i, 0))
-    offset_col = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_BUCKET) + 1)
-    return offset_col, acc
 
-
-def global_index(df: DataFrame, order_cols: list, out_col: str, lead: Column | None = None,
-                 n_buckets: int | None = None) -> DataFrame:
-    """Add ``out_col`` = 0-based position of each row in the order of ``order_cols``.
-
-    ``order_cols`` must identify rows uniquely. ``lead`` is a numeric column that never
-    decreases along that order (defaults to the first order column).
-    """
-    lead_col = lead if lead is not None else F.col(order_cols[0]) if isinstance(order_cols[0], str) else order_cols[0]
-    bucketed, nb = range_buckets(df, lead_col, n_buckets)
-    offset_col, _ = _offsets(bucketed, nb, None)
-    w = Window.partitionBy(_BUCKET).orderBy(*order_cols)
-    return (bucketed.withColumn(out_col, offset_col + F.row_number().over(w) - 1)
-            .drop(_BUCKET))
-
-
-def weighted_starts(df: DataFrame, lead: Column, order_cols: list[str], weight_col: str,
-                    out_col: str, n_buckets: int | None = None,
-                    bounds: list | None = None) -> tuple[DataFrame, int]:
-    """Weighted number of rows before each row in the order of ``order_cols``.
-
-    ``lead`` must never decrease along that order. Returns the frame with ``out_col``
-    and the total weight. Used to find order statistics from value counts without
-    sorting every raw row in one task.
-    """
-    if bounds is None:
-        bucketed, nb = range_buckets(df, lead, n_buckets)
-    else:
-        bucketed, nb = add_bucket(df, lead, bounds)
-    offset_col, total = _offsets(bucketed, nb, F.col(weight_col))
-    w = (Window.partitionBy(_BUCKET).orderBy(*order_cols)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = bucketed.withColumn(out_col, offset_col + F.sum(weight_col).over(w) - F.col(weight_col))
-    return out.drop(_BUCKET), total
+def weighted_starts(df: DataFrame, order_cols: list[str], weight_col: str, out_col: str) -> DataFrame:
+    """Add the total weight of all rows before each row in the order of ``order_cols``."""
+    placed = _with_starts(_sorted_ranges(df, order_cols), weight_col, "_start")
+    within = Window.partitionBy(_RANGE).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return placed.select(*df.columns, (F.col("_start") + F.sum(weight_col).over(within) - F.col(weight_col)).alias(out_col))
 
 
 def small_index(df: DataFrame, order_cols: list, out_col: str) -> DataFrame:
@@ -94,33 +54,4 @@ def small_index(df: DataFrame, order_cols: list, out_col: str) -> DataFrame:
     return df.withColumn(out_col, F.row_number().over(Window.orderBy(*order_cols)) - 1)
 
 
-def sorted_positions(df: DataFrame, order_cols: list, out_col: str,
-                     n_parts: int | None = None) -> DataFrame:
-    """Add ``out_col`` = 0-based position of each row in a global sort by ``order_cols``.
-
-    Unlike :func:`global_index` this needs no numeric lead key and stays balanced when
-    many rows share their leading sort key: the rows are range-partitioned on the whole
-    key by Spark's sampling sort, each partition is sorted locally, and the sorted
-    result is checkpointed so that positions inside a partition are stable. Partition
-    sizes (one number per partition) give the offsets. ``order_cols`` must identify
-    rows uniquely for the positions to be deterministic.
-    """
-    from locseq.session import cut_lineage
-    nb = n_parts or shuffle_partitions(df.sparkSession)
-    ranged = df.repartitionByRange(nb, *order_cols).sortWithinPartitions(*order_cols)
-    stable = cut_lineage(ranged)
-    mono = F.monotonically_increasing_id()
-    tagged = stable.withColumn("_mono", mono)
-    part = F.shiftright(F.col("_mono"), 33)
-    local = F.col("_mono").bitwiseAND(F.lit((1 << 33) - 1))
-    sizes = {int(r[0]): int(r[1]) for r in
-             tagged.groupBy(part.alias("p")).agg(F.max(local) + 1).collect()}
-    n = max(sizes) + 1 if sizes else 0
-    offsets, acc = [], 0
-    for i in range(n):
-        offsets.append(acc)
-        acc += sizes.get(i, 0)
-    if not offsets:
-        return tagged.withColumn(out_col, F.lit(0).cast("long")).drop("_mono")
-    offset_col = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), part.cast("int") + 1)
-    return tagged.withColumn(out_col, offset_col + local).drop("_mono")
+sorted_positions = global_index

@@ -20,7 +20,7 @@ from locseq.operators.ids import global_index
 from locseq.plans.prepare import (MIN_EVENTS, NEXT_AREA_EXAMPLES_SQL, example_users, load_clean_checkins,
                                   next_area_examples)
 from locseq.session import cut_lineage, work_dir
-from locseq.sources.tables import read_friendships
+from locseq.sources.tables import read_friendships, read_table
 
 DEFAULT_SEED = 42
 DROP_P = 0.3
@@ -34,10 +34,10 @@ def graph_vertices(clean: DataFrame, min_events: int = MIN_EVENTS) -> DataFrame:
             .where(F.col("_n") >= min_events).select("user_id"))
 
 
-def load_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(vertices, edges with n_rows), both materialised once for reuse."""
+def load_graph(spark: SparkSession, data_dir: str, network: str = "friendships") -> tuple[DataFrame, DataFrame]:
+    """(vertices, edges with n_rows) of the friend network in a table, both materialised once for reuse."""
     vertices = cut_lineage(graph_vertices(load_clean_checkins(spark, data_dir)))
-    edges = cut_lineage(G.simple_edges(read_friendships(spark, data_dir), vertices))
+    edges = cut_lineage(G.simple_edges(read_table(spark, data_dir, network), vertices))
     return vertices, edges
 
 
@@ -167,7 +167,7 @@ def split_links_of(edges: DataFrame, seed: int = DEFAULT_SEED,
                    share: float = SUPERVISION_SHARE) -> DataFrame:
     """Exactly floor(share * E) random edges get role 'supervision', the rest 'message'."""
     keyed = edges.select("src", "dst", hash_u32(seed, "split_links", F.col("src"), F.col("dst")).alias("_h"))
-    ranked = global_index(keyed, ["_h", "src", "dst"], "_r", lead=F.col("_h"))
+    ranked = global_index(keyed, ["_h", "src", "dst"], "_r")
     n = edges.count()
     n_sup = math.floor(share * n)
     return ranked.select("src", "dst", F.when(F.col("_r") < n_sup, "supervision")
@@ -385,7 +385,7 @@ def sample_neighborhoods(spark: SparkSession, data_dir: str, seed: int = DEFAULT
     roles = cut_lineage(split_links_of(edges, seed))
     sup = roles.where(F.col("role") == "supervision").select("src", "dst")
     keyed = sup.withColumn("_h", hash_u32(seed, "neighbourhood_batches", F.col("src"), F.col("dst")))
-    ranked = global_index(keyed, ["_h", "src", "dst"], "_r", lead=F.col("_h"))
+    ranked = global_index(keyed, ["_h", "src", "dst"], "_r")
     seeds = ranked.select((F.floor(F.col("_r") / batch_edges)).cast("long").alias("batch"), "src", "dst", "_r")
     neg = G.negative_edges(seeds.select("src", "dst"), vertices, seed + 1)
     neg = (neg.join(seeds.select(F.col("src").alias("pos_src"), F.col("dst").alias("pos_dst"), "batch", "_r"),

@@ -81,15 +81,11 @@ def renumber_edges(friendships: DataFrame, user_map: DataFrame, max_id: int | No
 def sector_places(events: DataFrame) -> DataFrame:
     """Every clean check-in's coordinates by area, with place_idx 0..count-1 per area.
 
-    Places are numbered by (item, checkin_id) through range buckets, so a busy area is
-    spread over many tasks; the lead key is item plus a scaled check-in id.
+    Places are numbered in one sort by (item, checkin_id), so a busy area is spread over
+    many tasks.
     """
-    bounds = events.agg(F.min("checkin_id").alias("lo"), F.max("checkin_id").alias("hi")).first()
-    lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0)
-    span = float(hi - lo + 1)
-    lead = F.col("item").cast("double") + (F.col("checkin_id") - F.lit(lo)).cast("double") / F.lit(span)
     base = events.select("item", "checkin_id", "latitude", "longitude")
-    indexed = global_index(base, ["item", "checkin_id"], "_gidx", lead=lead)
+    indexed = global_index(base, ["item", "checkin_id"], "_gidx")
     starts = indexed.groupBy("item").agg(F.min("_gidx").alias("_start"))
     return (indexed.join(F.broadcast(starts), "item")
             .select("item", (F.col("_gidx") - F.col("_start")).alias("place_idx"),

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from locseq.operators.checkins import clean_checkins, is_complete
 from locseq.operators.grid import assign_grid
-from locseq.operators.ids import sorted_positions
+from locseq.operators.ids import global_index
 from locseq.sources.tables import read_checkins, read_friendships, read_table
 
 
@@ -131,7 +131,7 @@ def value_counts_of(checkins: DataFrame, gridded: DataFrame) -> DataFrame:
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
     # Ranks come from one balanced global sort, so a column with many values of the
     # same count is not numbered by a single task.
-    positioned = sorted_positions(counts, [F.col("column_name"), F.col("n").desc(),
+    positioned = global_index(counts, [F.col("column_name"), F.col("n").desc(),
                                            F.col("value")], "_pos")
     starts = positioned.groupBy("column_name").agg(F.min("_pos").alias("_start"))
     return (positioned.join(F.broadcast(starts), "column_name")

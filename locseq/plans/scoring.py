@@ -263,11 +263,12 @@ def parse_requests(requests: DataFrame, n_items: int) -> DataFrame:
     """Requests with parsed fields and a ``reason`` when invalid; repeated ids once."""
     body = strict_json(F.col("body"), REQUEST_BODY)
     df = requests.dropDuplicates(["request_id"]).select("request_id", "received_at", "body", body.alias("r"))
-    user_text = F.regexp_replace(F.col("r.user"), '^"|"$', "")
-    user = F.when(user_text.rlike(r"^-?[0-9]+$"), user_text.try_cast("long"))
+    # a number may be negative; a string may only hold digits
+    number = strict_json(F.col("body"), "struct<user: bigint>")["user"]
+    user = F.coalesce(number, F.when(F.col("r.user").rlike(r"^[0-9]+$"), F.col("r.user").try_cast("long")))
     items = F.col("r.items")
     reason = (F.when(F.col("body").isNull(), "no body")
-              .when(F.col("r").isNull() | ~F.trim(F.col("body")).startswith("{"), "body is not a JSON object")
+              .when(F.col("r").isNull() | ~F.col("body").rlike(r"^[ \t\r\n]*\{"), "body is not a JSON object")
               .when(items.isNull(), "items missing or not a list of integers")
               .when(F.size(items) == 0, "items empty")
               .when(~in_range(items, 0, n_items - 1), "area outside the model's range")

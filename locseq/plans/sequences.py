@@ -99,7 +99,7 @@ def pad_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_batches_of(examples: DataFrame, seed: int = DEFAULT_SEED, size: int = BATCH_SIZE) -> DataFrame:
     """Rows in a random order (hash of the user, then user) cut into batches of ``size``."""
     keyed = examples.select("user", hash_u32(seed, "assign_batches", F.col("user")).alias("_h"))
-    ranked = global_index(keyed, ["_h", "user"], "_pos", lead=F.col("_h"))
+    ranked = global_index(keyed, ["_h", "user"], "_pos")
     return ranked.select("user", F.floor(F.col("_pos") / size).cast("long").alias("batch"))
 
 

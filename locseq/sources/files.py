@@ -4,6 +4,7 @@
 * friendship edges as headerless TSV, CSV with a header, or space-separated lines;
 * per-user sequences as CSV with JSON list cells, or as activity text lines
   ``user: item:time item:time``;
+* experiment logs as folders of text files;
 * lookup tables, embeddings and model weights as Parquet tables.
 
 Readers never infer schemas, so a malformed file fails or yields nulls in the
@@ -12,10 +13,12 @@ columns declared, and the scans can prune columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from locseq.session import cut_lineage
+
 RAW_CHECKIN_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("checkin_time", T.StringType()),
@@ -83,6 +86,34 @@ def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
             .select(F.element_at(parts, 1).cast("long").alias("src"), F.element_at(parts, 2).cast("long").alias("dst")))
 
 
+def _decoded(path: Column) -> Column:
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines (file, line_no, line) of all text files below a folder, numbered from 1 in each file.
+
+    Lines end with a line feed or a carriage return and a line feed. ``file`` is the path
+    below the folder. A directory of part files counts as one file of its name, and one of a
+    table partitioned by ``file`` has the name that is the partition's value. Large files
+    are read in blocks by several tasks; each block's lines are counted first.
+    """
+    text = (spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+            .select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+                    F.monotonically_increasing_id().alias("at")))
+    lines = cut_lineage(text)
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
+    below = F.substring_index(_decoded(F.col("path")), root, -1)
+    name = F.regexp_replace(below, "(^|/)part-[^/]*$", "")
+    name = F.when(name.startswith("file="), _decoded(F.substring(name, 6, 1 << 30))).otherwise(name)
+    order = Window.partitionBy("file").orderBy("path", "block")
+    blocks = (lines.groupBy("path", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).withColumn("file", name)
+              .withColumn("before", F.sum("n").over(order) - F.col("n")))
+    return lines.join(blocks, ["path", "block"]).select(
+        "file", (F.col("before") + F.col("at") - F.col("first") + 1).cast("int").alias("line_no"),
+        F.regexp_replace("value", "\r$", "").alias("line"))
+
+
 def save_table(df: DataFrame, path: str) -> None:
     """Lookup tables (user map, area map, sectors), embeddings and model weights."""
     df.write.mode("overwrite").parquet(path)

@@ -71,6 +71,7 @@ BATCH_METRICS_SCHEMA = T.StructType([
 SCHEMAS = {
     "checkins": CHECKINS_SCHEMA,
     "friendships": FRIENDSHIPS_SCHEMA,
+    "local_friendships": FRIENDSHIPS_SCHEMA,
     "requests": REQUESTS_SCHEMA,
     "user_histories": USER_HISTORIES_SCHEMA,
     "vector_batches": VECTOR_BATCHES_SCHEMA,
