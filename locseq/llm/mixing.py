@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from locseq.operators.ids import sorted_positions
+from locseq.operators.ids import global_index
 from locseq.session import cut_lineage
 
 MAX_EPOCHS = 3
@@ -26,7 +26,7 @@ def word_count(text: Column) -> Column:
 def cyclic_weights(sources: DataFrame) -> DataFrame:
     """Weights 1, 2, 3, 1, ... over the sources in code-point order, null last."""
     ordered = sources.withColumn("_null", F.col("source").isNull().cast("int"))
-    return (sorted_positions(ordered, ["_null", "source"], "_at")
+    return (global_index(ordered, ["_null", "source"], "_at")
             .withColumn("weight", F.col("_at") % 3 + 1).drop("_null", "_at"))
 
 
@@ -72,15 +72,17 @@ def mix_sources(sizes: DataFrame, seed: int = 17, max_epochs: int = MAX_EPOCHS)
             .select("_source", F.col("_slice").alias("_cut"),
                     ((F.col("_rest") - F.col("_before")) / F.col("words")).alias("_share")))
     plan = (plan.join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
-            .withColumnRenamed("source", "_source")
-            .select("_source", "source_size", "target", "_whole", "_cut", "_share"))
+            .select("source", "source_size", "target", "_whole", "_cut", "_share"))
+    # documents meet the plan by source and slice, so that no source is a single key
+    plan = (plan.join(at.select("_source", F.col("_slice").alias("_at")), F.col("source").eqNullSafe(F.col("_source")))
+            .drop("source"))
 
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit("part")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     part = (F.when(F.col("_slice") < F.col("_cut"), F.col("size"))
             .when(F.col("_slice") == F.col("_cut"), F.floor(F.col("_share") * F.col("size") + draw)).otherwise(0))
-    return (rows.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+    return (rows.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_slice") == F.col("_at")))
             .withColumn("taken", (F.col("_whole") * F.col("size") + part).cast("long"))
-            .drop("_source", "_slice", "_whole", "_cut", "_share"))
+            .drop("_source", "_at", "_slice", "_whole", "_cut", "_share"))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:

@@ -230,5 +230,8 @@ def mask_personal_data(docs: DataFrame, field: Field) -> DataFrame:
         texts = [value.as_py().decode("utf-8", "replace") for value in piece.column("text")]
         return {"masked": [mask(t, all_spans(t, field)[1]) for t in texts]}
 
-    masked = map_texts(docs, compute, "masked string")
-    return masked.withColumn("text", F.when(F.col("text").isNotNull(), F.col("masked"))).select(docs.columns)
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    packed = docs.select(F.struct(F.col("text").isNotNull().alias("known"), F.struct(*others).alias("columns")).alias("document"), "text")
+    masked = map_texts(packed, compute, "masked string", ["document"])
+    text = F.when(F.col("document.known"), F.col("masked")).alias("text")
+    return masked.select(*[text if c == "text" else F.col(f"document.columns.`{c}`") for c in docs.columns])

@@ -14,10 +14,16 @@ TOXIC = 0.7
 SHINGLE_WORDS = 5
 
 
+def packed(docs: DataFrame, *beside: str) -> DataFrame:
+    """Documents as one column ``document``, out of reach of the names that operators add, and the columns they read."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), *beside)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a toxicity score below 0.7."""
+    """Documents with a toxicity score below 0.7, repeated rows and null or empty texts included."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(table_path(data_dir, "labels")))
-    return toxicity.score_toxicity(docs, model).where(F.col("toxicity") < TOXIC).select(docs.columns)
+    scored = toxicity.score_toxicity(packed(docs, "text"), model, ["document"])
+    return scored.where(F.col("toxicity") < TOXIC).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,15 +39,20 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document as often as the source mixture takes it, to the nearest whole repetition."""
-    sized = docs.withColumn("size", mixing.word_count(F.col("text")))
-    taken = mixing.mix_sources(sized)
+    """Every document as often as the source mixture takes it, to the nearest whole repetition.
+
+    Documents without words, null texts among them, are never taken.
+    """
+    sized = packed(docs, "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
-    copies = taken.withColumn("_copy", F.explode(F.when(times > 0, F.sequence(F.lit(1), times))))
-    return copies.select(docs.columns)
+    taken = mixing.mix_sources(sized).select("document", F.explode(F.when(times > 0, F.sequence(F.lit(1), times))))
+    return taken.select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, the character offset of each token, and the text that the ids decode to."""
+    """Token ids of every document, the character offset of each token, and the text that the ids decode to.
+
+    A null text counts as empty and has no tokens; repeated rows are encoded alike.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return byte_bpe.encode_texts(docs, byte_bpe.read_ranks(path), ["doc_id", "source"], decode=True)
