@@ -52,6 +52,3 @@ def weighted_starts(df: DataFrame, order_cols: list[str], weight_col: str, out_c
 def small_index(df: DataFrame, order_cols: list, out_col: str) -> DataFrame:
     """0-based position in a single-task window; only for tables with a fixed small bound."""
     return df.withColumn(out_col, F.row_number().over(Window.orderBy(*order_cols)) - 1)
-
-
-sorted_positions = global_index
