@@ -14,7 +14,7 @@ of all users), which the operators handle as follows:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locseq.functions.hashing import hash_u32, uniform, uniform_int
@@ -196,24 +196,56 @@ def random_permutation_rank(df: DataFrame, key: str, seed: int, tag: str, out_co
     return global_index(df.withColumn("_h", h), ["_h", key], out_col).drop("_h")
 
 
+def number_neighbours(both: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(neighbours by running number, first number and degree of every vertex with an edge).
+
+    A vertex's neighbours have consecutive numbers, so any of them is found by one lookup,
+    however many there are.
+    """
+    numbered = cut_lineage(global_index(both.select("src", "dst"), ["src", "dst"], "_n"))
+    starts = cut_lineage(numbered.groupBy(F.col("src").alias("user_id")).agg(
+        F.min("_n").alias("_first"), F.count(F.lit(1)).alias("_degree")))
+    return numbered.select("_n", F.col("dst").alias("neighbour")), starts
+
+
+def drawn_positions(degree: Column, fanout: int, seed: int, tag: str, *keys: Column) -> Column:
+    """``fanout`` different numbers below ``degree``, every set equally likely; all of them if there are fewer.
+
+    One number is drawn below each of the last ``fanout`` bounds, and the bound's own
+    largest number takes the place of one that was drawn before.
+    """
+    def draw(taken: Column, bound: Column) -> Column:
+        number = uniform_int(seed, tag, bound + 1, *keys, bound)
+        return F.concat(taken, F.array(F.when(F.array_contains(taken, number), bound).otherwise(number)))
+
+    bounds = F.sequence(F.greatest(degree - fanout, F.lit(0)), degree - 1)
+    return F.aggregate(bounds, F.array().cast("array<bigint>"), draw)
+
+
+def sample_neighbours(frontier: DataFrame, numbered: DataFrame, starts: DataFrame, fanout: int, seed: int, tag: str) -> DataFrame:
+    """(batch, node, neighbour): up to ``fanout`` neighbours of every (batch, node), or all if it is negative."""
+    known = frontier.join(starts.withColumnRenamed("user_id", "node"), "node")
+    places = (F.sequence(F.lit(0).cast("long"), F.col("_degree") - 1) if fanout < 0
+              else drawn_positions(F.col("_degree"), fanout, seed, tag, F.col("batch"), F.col("node")))
+    picked = known.select("batch", "node", "_first", F.explode(places).alias("_place"))
+    return (picked.select("batch", "node", (F.col("_first") + F.col("_place")).alias("_n"))
+            .join(numbered, "_n").select("batch", "node", "neighbour"))
+
+
 def walked_vertices(edges: DataFrame, vertices: DataFrame, share: float, length: int, seed: int) -> DataFrame:
     """Vertices that short random walks visit, all walks taking each step together.
 
     Walks start at a random ``share`` of the vertices and take up to ``length`` steps,
-    each to a uniformly drawn neighbour. Neighbours are numbered once, so a step looks
-    up one row per walk however many friends a vertex has.
+    each to a uniformly drawn neighbour.
     """
-    both = both_directions(edges.select("src", "dst"))
-    numbered = cut_lineage(global_index(both, ["src", "dst"], "_n"))
-    starts = cut_lineage(numbered.groupBy(F.col("src").alias("user_id")).agg(
-        F.min("_n").alias("_first"), F.count(F.lit(1)).alias("_degree")))
+    numbered, starts = number_neighbours(both_directions(edges.select("src", "dst")))
     at = cut_lineage(vertices.where(uniform(seed, "walk_start", F.col("user_id")) < F.lit(share))
                      .select(F.col("user_id").alias("walk"), "user_id"))
     visited = at.select("user_id")
     for step in range(length):
         pick = F.col("_first") + uniform_int(seed, f"walk_step{step}", F.col("_degree"), F.col("walk"))
         at = cut_lineage(at.join(starts, "user_id").select("walk", pick.alias("_n"))
-                         .join(numbered.select("_n", F.col("dst").alias("user_id")), "_n").select("walk", "user_id"))
+                         .join(numbered.withColumnRenamed("neighbour", "user_id"), "_n").select("walk", "user_id"))
         visited = visited.unionByName(at.select("user_id"))
     return visited.distinct()
 

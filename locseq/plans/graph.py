@@ -10,8 +10,9 @@ gives the same rows on any cluster layout.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locseq.functions.hashing import hash_u32, uniform_bits
@@ -369,6 +370,31 @@ BATCH_EDGES = 128
 FANOUTS = [-1, 10, 5]
 
 
+def edge_batches(edges: DataFrame, vertices: DataFrame, seed: int, size: int, negatives: float) -> DataFrame:
+    """(batch, src, dst, label): edges in random order cut into batches of ``size``, with label 1.
+
+    A share ``negatives`` of the edges adds a corrupted pair with label 0 to its batch.
+    """
+    keyed = edges.select("src", "dst", hash_u32(seed, "neighbourhood_batches", F.col("src"), F.col("dst")).alias("_h"))
+    ranked = cut_lineage(global_index(keyed, ["_h", "src", "dst"], "_r").select(
+        F.floor(F.col("_r") / size).cast("long").alias("batch"), "src", "dst", "_r"))
+    drawn = ranked.where(F.floor((F.col("_r") + 1) * negatives) > F.floor(F.col("_r") * negatives))
+    pairs = G.negative_edges(drawn.select("src", "dst"), vertices, seed + 1).join(
+        drawn.select(F.col("src").alias("pos_src"), F.col("dst").alias("pos_dst"), "batch"), ["pos_src", "pos_dst"])
+    columns = ["batch", "src", "dst", "label"]
+    return ranked.withColumn("label", F.lit(1.0)).select(columns).unionByName(pairs.withColumn("label", F.lit(0.0)).select(columns))
+
+
+def neighbourhoods(pairs: DataFrame, both: DataFrame, fanouts: list[int], seed: int) -> list[DataFrame]:
+    """Per hop, the neighbours (batch, node, neighbour) sampled for the nodes that the hop before reached."""
+    numbered, starts = G.number_neighbours(both)
+    frontier, hops = pairs.select("batch", F.explode(F.array("src", "dst")).alias("node")).distinct(), []
+    for hop, fanout in enumerate(fanouts, start=1):
+        hops.append(cut_lineage(G.sample_neighbours(frontier, numbered, starts, fanout, seed, f"fanout{hop}")))
+        frontier = hops[-1].select("batch", F.col("neighbour").alias("node")).distinct()
+    return hops
+
+
 def sample_neighborhoods(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                          batch_edges: int = BATCH_EDGES, fanouts=FANOUTS) -> DataFrame:
     """Mini-batch subgraphs for link training: (batch, hop, node, neighbour) rows.
@@ -377,36 +403,11 @@ def sample_neighborhoods(spark: SparkSession, data_dir: str, seed: int = DEFAULT
     gets half as many negative pairs. The seed nodes are the ends of both. Neighbours
     come from the message edges alone, so no edge to be predicted is ever shown. Hop h
     takes, for every node reached at hop h - 1, all its neighbours (fanout -1) or
-    ``fanout`` of them drawn by a keyed hash; the per-node limit is a ``row_number``
-    filter, which Spark applies per task before the shuffle, so a hub ships at most
-    ``fanout`` rows from each task.
+    ``fanout`` of them drawn without replacement; only the drawn ones are read.
     """
     vertices, edges = load_graph(spark, data_dir)
     roles = cut_lineage(split_links_of(edges, seed))
-    sup = roles.where(F.col("role") == "supervision").select("src", "dst")
-    keyed = sup.withColumn("_h", hash_u32(seed, "neighbourhood_batches", F.col("src"), F.col("dst")))
-    ranked = global_index(keyed, ["_h", "src", "dst"], "_r")
-    seeds = ranked.select((F.floor(F.col("_r") / batch_edges)).cast("long").alias("batch"), "src", "dst", "_r")
-    neg = G.negative_edges(seeds.select("src", "dst"), vertices, seed + 1)
-    neg = (neg.join(seeds.select(F.col("src").alias("pos_src"), F.col("dst").alias("pos_dst"), "batch", "_r"),
-                    ["pos_src", "pos_dst"])
-           .where(F.col("_r") % 2 == 0).select("batch", "src", "dst"))
-    pairs = seeds.select("batch", "src", "dst").unionByName(neg)
-    frontier = pairs.select("batch", F.explode(F.array("src", "dst")).alias("node")).distinct()
-    frontier = cut_lineage(frontier)
-    both = cut_lineage(G.both_directions(roles.where(F.col("role") == "message").select("src", "dst")))
-    hops = []
-    for hop, fanout in enumerate(fanouts, start=1):
-        cand = frontier.join(both.withColumnRenamed("src", "node").withColumnRenamed("dst", "neighbour"), "node")
-        if fanout >= 0:
-            w = Window.partitionBy("batch", "node").orderBy("_k", "neighbour")
-            cand = (cand.withColumn("_k", hash_u32(seed, f"fanout{hop}", F.col("batch"), F.col("node"),
-                                                   F.col("neighbour")))
-                    .withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= fanout).drop("_k", "_n"))
-        step = cut_lineage(cand.select("batch", F.lit(hop).alias("hop"), "node", "neighbour"))
-        hops.append(step)
-        frontier = step.select("batch", F.col("neighbour").alias("node")).distinct()
-    out = hops[0]
-    for h in hops[1:]:
-        out = out.unionByName(h)
-    return out
+    pairs = edge_batches(roles.where(F.col("role") == "supervision"), vertices, seed, batch_edges, 0.5)
+    both = G.both_directions(roles.where(F.col("role") == "message").select("src", "dst"))
+    return reduce(DataFrame.unionByName, [h.select("batch", F.lit(hop).alias("hop"), "node", "neighbour")
+                                          for hop, h in enumerate(neighbourhoods(pairs, both, fanouts, seed), start=1)])

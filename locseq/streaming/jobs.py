@@ -2,7 +2,7 @@
 check-in sequences from the ingest feed.
 
 Both follow one pattern. The source is a file stream with a declared schema. A
-stateful ``dropDuplicates`` on the record id (its state kept in the query's
+stateful ``dropDuplicates`` on the record id (its state kept on disk and in the query's
 checkpoint) lets every id through once over the life of the job, across retries,
 late arrivals and restarts. Each micro-batch is then handled in ``foreachBatch`` by
 the same DataFrame code as the batch jobs, and written to a folder named after the
@@ -22,6 +22,7 @@ from locseq.session import work_dir
 from locseq.sources.tables import CHECKINS_SCHEMA, REQUESTS_SCHEMA, table_path
 
 N_BUCKETS = 16
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 RESPONSE_COLUMNS = ["request_id", "user", "predicted_item", "recommendations", "response"]
 
 
@@ -38,6 +39,20 @@ def stream_source(path: str) -> str:
     return path
 
 
+def start_with_state_on_disk(writer):
+    """Start a stream whose state lies in RocksDB, so that the ids seen need not fit in executor memory.
+
+    The stream keeps a copy of the session's settings, which are then as before.
+    """
+    conf = writer._spark.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return writer.start()
+    finally:
+        conf.unset(STATE_STORE) if before is None else conf.set(STATE_STORE, before)
+
+
 def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
@@ -72,9 +87,8 @@ def recommend_stream_job(spark: SparkSession, source: str, model_dir: str, out:
         recs = scoring.recommendations_of(valid, bc, sectors, seed).select(*RESPONSE_COLUMNS)
         recs.write.mode("overwrite").parquet(_batch_dir(f"{out}/responses", batch_id))
 
-    return (stream.writeStream.foreachBatch(handle)
-            .option("checkpointLocation", f"{out}/checkpoint")
-            .trigger(availableNow=True).start())
+    return start_with_state_on_disk(stream.writeStream.foreachBatch(handle)
+                                    .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True))
 
 
 def read_responses(spark: SparkSession, out: str) -> DataFrame:
@@ -133,9 +147,8 @@ def checkin_stream_job(spark: SparkSession, source: str, out: str, n_buckets: in
         (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(f"{out}/sequences"))
 
-    return (stream.writeStream.foreachBatch(handle)
-            .option("checkpointLocation", f"{out}/checkpoint")
-            .trigger(availableNow=True).start())
+    return start_with_state_on_disk(stream.writeStream.foreachBatch(handle)
+                                    .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True))
 
 
 def read_sequences(spark: SparkSession, out: str) -> DataFrame:
