@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from locseq.functions.hashing import hash_u32, uniform, uniform_int
 from locseq.operators.ids import global_index
-from locseq.session import cut_lineage
+from locseq.session import cut_lineage, stored, work_dir
 
 
 def simple_edges(friendships: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -115,35 +115,41 @@ def degree_assortativity(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return s.select(r.alias("assortativity"), F.col("n").cast("long").alias("n_pairs"))
 
 
+def contraction(edges: DataFrame, turn: int) -> DataFrame:
+    """(node, target): every vertex with an edge and the one of it and its neighbours that comes first in a random order."""
+    def placed(name: str) -> Column:
+        return F.struct(F.xxhash64(name, F.lit(turn)).alias("place"), F.col(name).alias("node"))
+
+    nearest = both_directions(edges).groupBy("src").agg(F.min(placed("dst")).alias("first"))
+    return nearest.select(F.col("src").alias("node"), F.least("first", placed("src"))["node"].alias("target"))
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(user_id, component) where component is the least user_id of the component.
 
-    Rounds of min-label propagation along edges, each followed by one pointer jump
-    (a vertex adopts its label's label), until no label changes. Labels only
-    decrease, so the round is stable exactly when the sum of labels is unchanged,
-    which needs no join. Each round's labels are checkpointed to cut the lineage.
+    In every round each vertex merges into its first neighbour in a new random order, which
+    leaves about half of the vertices even on a long path, and only edges between merged
+    vertices stay. When none are left, the components are handed back round by round.
+    Tables are written, not checkpointed, so that the planner knows how small they became.
     """
-    both = cut_lineage(both_directions(edges))
-    labels = cut_lineage(vertices.select("user_id", F.col("user_id").alias("component")))
-
-    def label_sum(df: DataFrame):
-        return df.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
-
-    current = label_sum(labels)
-    while True:
-        offered = (both.join(labels.withColumnRenamed("user_id", "src"), "src")
-                   .groupBy(F.col("dst").alias("user_id"))
-                   .agg(F.min("component").alias("offer")))
-        stepped = (labels.join(offered, "user_id", "left")
-                   .select("user_id", F.least("component", F.coalesce("offer", "component")).alias("component")))
-        parent = stepped.select(F.col("user_id").alias("component"), F.col("component").alias("grand"))
-        jumped = (stepped.join(parent, "component", "left")
-                  .select("user_id", F.least("component", F.coalesce("grand", "component")).alias("component")))
-        labels = cut_lineage(jumped)
-        new = label_sum(labels)
-        if new == current:
-            return labels
-        current = new
+    folder, rounds = work_dir(edges.sparkSession, "components"), []
+    edges = stored(edges.select("src", "dst").where("src <> dst"), folder, "edges")
+    known = stored(vertices.select(F.col("user_id").alias("node"), F.col("user_id").alias("least")), folder, "vertices")
+    while not edges.isEmpty():
+        turn = len(rounds)
+        merged = stored(contraction(edges, turn), folder, f"merged-{turn}")
+        rounds.append((known, merged))
+        known = stored(known.join(merged, "node").groupBy(F.col("target").alias("node")).agg(F.min("least").alias("least")),
+                       folder, f"vertices-{turn}")
+        ends = (edges.join(merged.select(F.col("node").alias("src"), F.col("target").alias("a")), "src")
+                .join(merged.select(F.col("node").alias("dst"), F.col("target").alias("b")), "dst").where("a <> b"))
+        edges = stored(ends.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct(), folder, f"edges-{turn}")
+    found = known.select("node", F.col("least").alias("component"))
+    for turn, (known, merged) in reversed(list(enumerate(rounds))):
+        passed = merged.join(found.withColumnRenamed("node", "target"), "target").select("node", "component")
+        found = stored(known.join(passed, "node", "left").select("node", F.coalesce("component", "least").alias("component")),
+                       folder, f"components-{turn}")
+    return found.withColumnRenamed("node", "user_id")
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
