@@ -204,14 +204,17 @@ def near_duplicates(docs: DataFrame, length: int) -> DataFrame:
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     placed = shared.join(groups.join(sizes, "component"), "node")
     open_bands = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    apart = stored(placed.join(open_bands.select("band"), "band", "left_semi").join(nodes.select("node", "sketch"), "node")
-                   .select("band", "node", "component", "size", "sketch"), folder, "open-bands")
+    apart = stored(placed.join(open_bands.select("band"), "band", "left_semi").join(nodes, "node")
+                   .select("band", "node", "component", "size", "sketch", "n_shingles", "bands"), folder, "open-bands")
 
     end = lambda name: apart.where(F.col("size") <= LARGE_GROUP).select(
-        "band", *[F.col(c).alias(f"{name}_{c}") for c in ("node", "component", "sketch")])
+        "band", *[F.col(c).alias(f"{name}_{c}") for c in ("node", "component", "sketch", "n_shingles", "bands")])
+    # sets of which one is a fifth larger are too different; a pair comes up in the first band it shares
+    near_size = (5 * F.col("src_n_shingles") >= 4 * F.col("dst_n_shingles")) & (5 * F.col("dst_n_shingles") >= 4 * F.col("src_n_shingles"))
+    first_band = F.col("band") == F.array_intersect("src_bands", "dst_bands")[0]
     across = (end("src").join(end("dst"), "band")
-              .where((F.col("src_component") > F.col("dst_component")) & alike("src_sketch", "dst_sketch"))
-              .select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst")).distinct())
+              .where((F.col("src_component") > F.col("dst_component")) & near_size & alike("src_sketch", "dst_sketch") & first_band)
+              .select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst")))
     more = stored(across.join(tested, ["src", "dst"], "left_anti"), folder, "cross-pairs")
 
     large = (apart.where(F.col("size") > LARGE_GROUP)
