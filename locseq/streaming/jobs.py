@@ -13,6 +13,7 @@ checkpoint folder; re-running the job with the same folders resumes where it sto
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,8 @@ from locseq.plans import scoring
 from locseq.session import work_dir
 from locseq.sources.tables import CHECKINS_SCHEMA, REQUESTS_SCHEMA, table_path
 
-N_BUCKETS = 16
+BUCKET_ROWS = 200_000
+MIN_BUCKETS, MAX_BUCKETS = 16, 8192
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 RESPONSE_COLUMNS = ["request_id", "user", "predicted_item", "recommendations", "response"]
 
@@ -117,15 +119,39 @@ def checkin_sequences_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence_rows(clean_checkins(read_checkins(spark, data_dir)))
 
 
-def checkin_stream_job(spark: SparkSession, source: str, out: str, n_buckets: int = N_BUCKETS,
+def bucket_count(spark: SparkSession, source: str, out: str, wanted: int | None = None) -> int:
+    """The number of user buckets of the tables under ``out``.
+
+    It is ``wanted``, or else follows from the rows that the feed holds at the first start,
+    and is written down then, since later starts have to keep it.
+    """
+    path = f"{out}/layout"
+    try:
+        known = spark.read.schema("n_buckets int").parquet(path).first()
+        if known:
+            return known[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    if wanted is None:
+        rows = spark.read.schema(CHECKINS_SCHEMA).parquet(source).count()
+        wanted = min(MAX_BUCKETS, max(MIN_BUCKETS, rows // BUCKET_ROWS))
+    spark.createDataFrame([(wanted,)], "n_buckets int").coalesce(1).write.mode("overwrite").parquet(path)
+    return wanted
+
+
+def checkin_stream_job(spark: SparkSession, source: str, out: str, n_buckets: int | None = None,
                        max_files: int | None = None):
     """Start (or resume) the check-in stream that keeps ``out/sequences`` current.
 
     Clean rows of each micro-batch are appended to an event table partitioned by user
     bucket; then only the buckets the micro-batch touched are rebuilt from their
     events and replaced in the sequence table (dynamic partition overwrite), so a late
-    row lands at its time position and untouched users are not rewritten.
+    row lands at its time position and the files of other buckets stay as they are.
+    There are enough buckets (:func:`bucket_count`) for a micro-batch of few users to
+    read and write little more than their own histories.
     """
+    n_buckets = bucket_count(spark, source, out, n_buckets)
     reader = spark.readStream.schema(CHECKINS_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -144,7 +170,7 @@ def checkin_stream_job(spark: SparkSession, source: str, out: str, n_buckets: in
             return
         events = spark.read.parquet(f"{out}/events").where(F.col("bucket").isin(touched))
         rebuilt = sequence_rows(events.drop("batch_id")).withColumn("bucket", bucket)
-        (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rebuilt.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(f"{out}/sequences"))
 
     return start_with_state_on_disk(stream.writeStream.foreachBatch(handle)
