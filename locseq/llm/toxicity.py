@@ -1,8 +1,8 @@
 """Toxicity of documents from two Kneser-Ney letter models, one per label.
 
 Both models predict each letter from the start of its word, discount seen continuations
-and fall back to one shared model of shorter contexts, so a form that neither has seen
-says little. Each word's log-likelihood ratio, the mean ratio per letter and the mean
+and fall back to one shared model of shorter contexts. A letter that neither has seen after
+a context still tells how readily each label continues that context in new ways. Each word's log-likelihood ratio, the mean ratio per letter and the mean
 excess per word are turned into a score by a logistic fit on labelled rows that were not
 counted. Empty and null texts, and texts without letters, get the score of zero evidence.
 """
@@ -29,10 +29,16 @@ EXCESS = 2.0
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios of long contexts' letters by slot, and the logistic weights."""
+    """Log-likelihood ratios by slot, and the logistic weights.
+
+    ``ratio`` belongs to the counted letters after long contexts, ``new_ratio`` to any other
+    letter after a counted context.
+    """
 
     grams: np.ndarray
     ratio: np.ndarray
+    contexts: np.ndarray
+    new_ratio: np.ndarray
     weights: np.ndarray
 
 
@@ -59,30 +65,38 @@ def count_letters(labelled: DataFrame) -> pd.DataFrame:
         F.sum("ordinary").alias("ordinary")).toPandas()
 
 
-def letter_ratios(counts: pd.DataFrame) -> np.ndarray:
-    """log P(letter | context, toxic) - log P(letter | context, ordinary) of each counted gram."""
+def letter_ratios(counts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """log P(letter | context, toxic) - log P(letter | context, ordinary), as the tables of a model.
+
+    The shared part of the probability of a letter not counted after its context is the
+    same for both labels, so only the weights of that part are left of it.
+    """
     followed = counts.groupby("short_gram")["gram"].transform("size")
     shared = followed / counts.groupby("short_context")["gram"].transform("size")
-    logs = []
+    logs, new_logs = [], []
     for label in ("toxic", "ordinary"):
         seen = counts[label]
         total = seen.groupby(counts["context"]).transform("sum")
         kinds = (seen > 0).groupby(counts["context"]).transform("sum")
-        own = (np.maximum(seen - DISCOUNT, 0) + DISCOUNT * kinds * shared) / np.maximum(total, 1)
-        logs.append(np.log(np.where(total > 0, own, shared)))
-    return (logs[0] - logs[1]).astype(np.float32)
+        left = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
+        logs.append(np.log(np.maximum(seen - DISCOUNT, 0) / np.maximum(total, 1) + left * shared))
+        new_logs.append(np.log(left))
+    contexts, first = np.unique(counts["context"], return_index=True)
+    new_ratio = (new_logs[0] - new_logs[1])[first]
+    return counts["gram"].to_numpy(), (logs[0] - logs[1]).to_numpy(np.float32), contexts, new_ratio.astype(np.float32)
 
 
-def evidence(texts: pa.Array, grams: np.ndarray, ratio: np.ndarray) -> np.ndarray:
+def evidence(texts: pa.Array, grams: np.ndarray, ratio: np.ndarray, contexts: np.ndarray, new_ratio: np.ndarray) -> np.ndarray:
     """Per text: mean ratio per letter, mean excess per word, and the strongest word's ratio."""
     letters = Letters(texts)
     out = np.zeros((len(texts), 3))
     if not len(letters.at) or not len(grams):
         return out
-    slots = letters.slots(LONG, 1, SLOT_BITS)
-    table = np.zeros(1 << SLOT_BITS, dtype=np.float32)
-    table[grams] = ratio
-    each = table[slots].astype(np.float64)
+    counted, new = np.full(1 << SLOT_BITS, np.nan, dtype=np.float32), np.zeros(1 << SLOT_BITS, dtype=np.float32)
+    counted[grams], new[contexts] = ratio, new_ratio
+    each = counted[letters.slots(LONG, 1, SLOT_BITS)].astype(np.float64)
+    other = np.isnan(each)
+    each[other] = new[letters.slots(LONG, 0, SLOT_BITS)[other]]
     words = np.add.reduceat(each, letters.run_first)
     count = lambda of, weights=None: np.bincount(of, weights, minlength=len(texts))
     out[:, 0] = count(letters.letter_doc, each) / np.maximum(1, count(letters.letter_doc))
@@ -114,18 +128,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0
     counts = count_letters(rows.where(~calibrates))
-    grams, ratio = counts["gram"].to_numpy(), letter_ratios(counts)
-    seen = map_texts(rows.where(calibrates), lambda piece: dict(zip("abc", evidence(piece.column("text"), grams, ratio).T)),
+    tables = letter_ratios(counts)
+    seen = map_texts(rows.where(calibrates), lambda piece: dict(zip("abc", evidence(piece.column("text"), *tables).T)),
                      "a double, b double, c double", ["label"]).toPandas()
     if seen["label"].nunique() < 2:  # nothing to tell apart
-        return ToxicityModel(grams, ratio, np.array([0.0, 0.0, 1.0, -8.0]))
-    return ToxicityModel(grams, ratio, fit_logistic(seen[["a", "b", "c"]].to_numpy(), seen["label"].to_numpy()))
+        return ToxicityModel(*tables, np.array([0.0, 0.0, 1.0, -8.0]))
+    return ToxicityModel(*tables, fit_logistic(seen[["a", "b", "c"]].to_numpy(), seen["label"].to_numpy()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, columns: list[str] | None = None) -> DataFrame:
     """Add ``toxicity``, the probability that a text is toxic."""
     def compute(piece: pa.RecordBatch) -> dict:
-        x = evidence(piece.column("text"), model.grams, model.ratio)
+        x = evidence(piece.column("text"), model.grams, model.ratio, model.contexts, model.new_ratio)
         return {"toxicity": 1 / (1 + np.exp(-np.clip(x @ model.weights[:3] + model.weights[3], -30, 30)))}
 
     return map_texts(docs, compute, "toxicity double", columns)
