@@ -89,9 +89,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind, a digest of the pattern spans, and all spans."""
     found = secrets.find_secrets(read_documents(spark, data_dir), ["doc_id"])
     known = secrets.written(F.col("pattern_spans")).alias("known")
-    rows = found.select("doc_id", "pattern_spans", known, secrets.written(F.col("spans")).alias("spans"))
-    counts = [F.size(F.filter("pattern_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(secrets.KINDS[:3])]
+    rows = found.select("doc_id", known, secrets.written(F.col("spans")).alias("spans"))
+    counts = [F.regexp_count("known", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS[:3]]
     return rows.select("doc_id", *counts, F.sha2("known", 256).alias("base_sha256"), "spans")
 
 
