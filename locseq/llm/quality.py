@@ -2,7 +2,8 @@
 
 Rule statistics are counted over whole texts. A forest of random splits isolates unusual
 combinations after few splits; documents whose mean path is short are anomalies. The
-limit is the one that best separates labelled good from bad documents.
+limit is the one that best separates labelled good from bad documents. Both rest on
+counts of all documents by their rates, which are few since rates have wide steps.
 
 Null and empty texts have all statistics 0 and fail the base rules.
 """
@@ -16,13 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from locseq.llm.words import Texts, labelled_sample, map_texts, mix
+from locseq.llm.words import Texts, map_texts, mix
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 EXTRA = ["n_upper", "n_marks", "n_lines"]
 STATISTICS = ", ".join(f"{name} long" for name in COUNTS + EXTRA)
 TREES, TREE_ROWS = 200, 256
-MAX_LABELLED = 50_000
 
 
 def byte_set(of: str) -> np.ndarray:
@@ -105,18 +105,17 @@ class Forest:
     limit: float = 1.0
 
     @staticmethod
-    def grow(x: np.ndarray, trees: int = TREES, sample: int = TREE_ROWS, levels: int = 8, seed: int = 7) -> Forest:
-        """Each tree takes the next ``sample`` rows of a shuffled ``x``, which starts anew when none are left."""
+    def grow(x: np.ndarray, n: np.ndarray | None = None, trees: int = TREES, sample: int = TREE_ROWS, levels: int = 8,
+             seed: int = 7) -> Forest:
+        """Each tree isolates ``sample`` draws from the rows of ``x``, of which row i stands for ``n[i]`` documents (one, if not given)."""
         rng = np.random.default_rng(seed)
         feature = np.zeros((trees, 2 ** levels - 1), dtype=np.int64)
         threshold = np.full((trees, 2 ** levels - 1), np.inf)
         depth = np.zeros((trees, 2 ** levels))
-        sample, order, used = min(sample, len(x)), rng.permutation(len(x)), 0
+        n = np.ones(len(x)) if n is None else n
+        sample, share = int(min(sample, n.sum())), n / n.sum()
         for t in range(trees):
-            if used + sample > len(x):
-                order, used = rng.permutation(len(x)), 0
-            open_nodes = [(0, 0, x[order[used:used + sample]])]
-            used += sample
+            open_nodes = [(0, 0, x[rng.choice(len(x), sample, p=share)])]
             while open_nodes:
                 node, level, rows = open_nodes.pop()
                 wide = np.flatnonzero(np.ptp(rows, axis=0) > 0) if len(rows) > 1 else []
@@ -150,36 +149,50 @@ def mean_path(n: int) -> float:
     return 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n if n > 2 else float(max(n - 1, 0.01))
 
 
-def best_limit(score: np.ndarray, good: np.ndarray) -> float:
-    """The limit with the best balanced accuracy, halfway to the next higher score."""
+def best_limit(score: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The limit with the best balanced accuracy, halfway to the next higher score.
+
+    ``good`` and ``bad`` are the numbers of documents with each score.
+    """
     order = np.argsort(-score, kind="stable")
-    s, g = score[order], good[order]
-    caught = np.cumsum(1 - g) / max(1, (1 - g).sum()) - np.cumsum(g) / max(1, g.sum())
+    s = score[order]
+    caught = np.cumsum(bad[order]) / max(1, bad.sum()) - np.cumsum(good[order]) / max(1, good.sum())
     caught[:-1][s[1:] == s[:-1]] = -1
     at = int(caught.argmax())
     return float((s[at] + s[at + 1]) / 2) if at + 1 < len(s) else float(s[at])
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> Forest:
-    """Grow the forest on rows drawn from all documents and set its limit on labelled ones.
+def count_rates(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(rates, n, good, bad): how many documents that pass the base rules have the same ``features``, by label.
+
+    Null ids and labels are left out; an id labelled twice takes its larger label.
+    """
+    def compute(piece: pa.RecordBatch) -> dict:
+        found = rule_statistics(piece)
+        rates = features(found)
+        ends = np.arange(len(rates) + 1, dtype=np.int32) * rates.shape[1]
+        return found | {"rates": pa.ListArray.from_arrays(pa.array(ends), pa.array(rates.ravel()))}
+
+    label = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").cast("int").alias("label"))
+    passed = map_texts(docs, compute, f"{STATISTICS}, rates array<double>", ["doc_id"]).where(~base_failed()).select("doc_id", "rates")
+    return passed.join(label, "doc_id", "left").groupBy("rates").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("good"), F.count_if(F.col("label") == 0).alias("bad"))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> Forest:
+    """Grow the forest on the rates of all documents and set its limit on all labelled ones.
 
-    Every tree has ``TREE_ROWS`` rows of its own, as far as there are enough documents, and
-    all documents are equally likely to be drawn. ``max_labelled`` bounds the labelled rows. Rows that fail the base rules take no part. Without both kinds of label
-    nothing counts as an anomaly.
+    Documents that fail the base rules take no part. Without both kinds of label nothing
+    counts as an anomaly.
     """
-    share = min(1.0, TREES * TREE_ROWS / max(1, docs.count()))
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit("forest")), F.lit(1_000_000)) < int(1_000_000 * share)
-    label = labelled_sample(labels, "quality", max_labelled)
-    chosen = (docs.select("doc_id", "text").join(F.broadcast(label), "doc_id", "left")
-              .withColumn("drawn", F.coalesce(drawn, F.lit(False))).where("drawn or label is not null"))
-    rows = text_statistics(chosen, ["drawn", "label"]).where(~base_failed()).toPandas()
-    x = features(rows)
-    ground = x[rows["drawn"].to_numpy(dtype=bool)]
-    forest = Forest.grow(ground if len(ground) > 1 else np.zeros((2, x.shape[1])))
-    known = rows["label"].notna().to_numpy()
-    good = rows["label"][known].to_numpy(dtype=np.int64)
-    if 0 < good.sum() < len(good):
-        forest.limit = best_limit(forest.anomaly(x[known]), good)
+    rows = count_rates(docs, labels).orderBy("rates").toPandas()
+    if not len(rows):
+        return Forest.grow(np.zeros((2, 6)))
+    x, n, good, bad = np.stack(rows["rates"]), *(rows[name].to_numpy(dtype=np.float64) for name in ("n", "good", "bad"))
+    forest = Forest.grow(x, n)
+    known = good + bad > 0
+    if good.sum() and bad.sum():
+        forest.limit = best_limit(forest.anomaly(x[known]), good[known], bad[known])
     return forest
 
 

@@ -67,3 +67,12 @@ def test_rule_statistics_equal_plain_counts():
 def test_a_row_far_from_all_others_is_the_most_anomalous():
     forest = quality.Forest.grow(np.append(np.random.default_rng(1).normal(size=2000), 50.0)[:, None])
     assert forest.anomaly(np.array([[50.0]]))[0] > forest.anomaly(np.linspace(-3, 3, 50)[:, None]).max()
+
+
+def test_every_document_and_label_counts(spark):
+    plain = " ".join(f"w{i}" for i in range(60))
+    texts = [plain] * 300 + [plain + " #" * 30] * 200 + ["too short", None]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 300)) for i in range(0, 500, 2)] + [(None, 1), (1, None)], "doc_id long, quality int")
+    found = sorted((r.n, r.good, r.bad) for r in quality.count_rates(docs, labels).collect())
+    assert found == [(200, 0, 100), (300, 150, 0)]
