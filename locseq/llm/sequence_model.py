@@ -247,7 +247,7 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     docs = docs.select("doc_id", "text").withColumn("held_out", held_out)
     counts = stored(count_words(docs.where("not held_out")), folder, "words")
     distinct, train_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    blocks = stored(read_blocks(docs), folder, "blocks")
+    blocks = stored(read_blocks(docs), folder, "blocks", group_rows=1)
     words, rates = fit_model(blocks.where("not held_out"), counts, distinct, folder)
 
     def run(found: pa.Table, block: pa.Table) -> pa.Table:

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -236,6 +237,14 @@ def test_fitting_goes_on_until_the_likelihood_settles(spark, tmp_path):
     assert rates.tokens.sum() == pytest.approx(31 * len(rows), rel=1e-3)
 
 
+def test_blocks_are_read_one_at_a_time(docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(sequence_model, "work_dir", lambda *_: str(tmp_path))
+    sequence_model.score_texts(docs.coalesce(1), F.col("doc_id") % 5 == 1)
+    written = [pq.ParquetFile(path).metadata for path in (tmp_path / "blocks").glob("*.parquet")]
+    assert sum(m.num_rows for m in written) > len(written)
+    assert all(m.row_group(i).num_rows == 1 for m in written for i in range(m.num_row_groups))
+
+
 def test_unigram_scores_and_counts(docs):
     got = {r.doc_id: r for r in sequence_model.score_texts(docs, F.col("doc_id") % 5 == 1).where("doc_id < 200").collect()}
     assert all(r.n_known <= r.n_tokens and r.score < 0 for r in got.values())
