@@ -29,6 +29,7 @@ MAX_CELLS = 2048
 MAX_FIT_ROWS = 200_000
 MAX_TRIAL_ROWS = 500
 PART_ROWS = 4096
+MATCH_ROWS = 512
 SHARE_FOUND = 0.97
 FOUND = "id long, other long, score double, cell int"
 UNIT = ["cell", "part", "slice"]
@@ -50,8 +51,9 @@ def with_cells(vectors: DataFrame, directions: np.ndarray) -> DataFrame:
     shared = vectors.sparkSession.sparkContext.broadcast(directions)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            if len(rows):
+        for batch in batches:
+            for start in range(0, len(batch), MATCH_ROWS):
+                rows = batch.iloc[start:start + MATCH_ROWS]
                 x = np.stack(rows["vector"]).astype(np.float64)
                 match = x @ shared.value.T if shared.value.shape[1] == x.shape[1] else np.zeros((len(x), 1))
                 yield rows.assign(cells=list(np.argsort(-match, axis=1, kind="stable").astype(np.int32)))

@@ -1,12 +1,14 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from locseq.operators import product_search
 from locseq.plans import suggestions
 from locseq.plans.graph import load_graph
 from locseq.plans.vectors import user_vectors
+from tests.local_table import LocalTable
 
 
 def exact_answer(vectors, edges, k=10):
@@ -63,3 +65,11 @@ def test_few_or_no_users(spark):
     assert suggestions.suggest_friends_of(frame([(1, [1.0, 0.0])]), edges).count() == 0
     got = suggestions.suggest_friends_of(frame([(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 2.0])]), edges).collect()
     assert {(r.user_id, r.friend_id) for r in got} == {(1, 3), (2, 3), (3, 1), (3, 2)}
+
+
+def test_full_batches_meet_the_cells_in_pieces():
+    x = np.random.default_rng(1).normal(size=(3000, 3))
+    found = list(product_search.with_cells(LocalTable(), np.eye(3))(iter([pd.DataFrame({"id": range(3000), "vector": list(x)})])))
+    assert max(map(len, found)) <= product_search.MATCH_ROWS
+    rows = pd.concat(found)
+    assert rows["id"].tolist() == list(range(3000)) and np.array_equal(np.stack(rows["cells"])[:, 0], x.argmax(axis=1))
